@@ -270,18 +270,20 @@ QUALIFY row_number() OVER (PARTITION BY statement_id ORDER BY row_pos) <= 200
 
 
 def batch_transactions(lines: DataFrame, files: DataFrame, size: int = 200,
-                       currency: str = "USD") -> DataFrame:
+                       currency: str = "USD", id_offset: int = 0) -> DataFrame:
     """The statement job's flat output over lines of supported files.
 
     Each cleaned transaction with its batch account, account number, 0-based
     position in the batch and the batch's starting balance (its last line's
     balance).  Lines past the first ``size`` of a batch cannot occur, since a
-    batch holds at most ``size`` lines.
+    batch holds at most ``size`` lines.  ``id_offset`` shifts account ids, for
+    statements processed after others that already hold the lower ids.
     """
     supported = file_info(files).filter("supported").select("statement_id")
     kept = lines.join(supported, "statement_id", "left_semi")
     norm = normalize_lines(clean_lines(kept, files), currency)
-    batched = number_batches(norm, size).filter(F.col("batch_pos") < size)
+    batched = (number_batches(norm, size).filter(F.col("batch_pos") < size)
+               .withColumn("user_id", F.col("user_id") + F.lit(id_offset)))
     per_batch = Window.partitionBy("user_id")
     number = account_number(F.col("user_id"))
     return batched.select(

@@ -11,10 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bankfeeds.plans.accounts import SNAPSHOT_COLUMNS
+from bankfeeds.plans.documents import document_summary
 from bankfeeds.plans.exports import TINK_TRANSACTION_COLUMNS
 from bankfeeds.plans.feeds import institutions
-from bankfeeds.runtime import work_path
+from bankfeeds.runtime import load_table, work_path
 from bankfeeds.streaming import envelopes as st
+from bankfeeds.streaming import statements as sst
 
 _GLOB = "api_responses.parquet"
 
@@ -63,3 +65,13 @@ def stream_accounts_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
                                      "name string, type string, balance decimal(28,6), "
                                      "currency string, run_id string, fetched_at timestamp")
     return snap.select(*SNAPSHOT_COLUMNS).withColumn("fetched_at", F.col("fetched_at"))
+
+
+def stream_statement_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream uploaded statement lines into account documents."""
+    root = work_path(spark, "stream_statement_documents")
+    files = load_table(spark, tables_dir, "statement_files")
+    _twice(lambda: sst.stream_statement_documents(
+        sst.statement_stream(spark, tables_dir, "statement_lines.parquet"), files,
+        f"{root}/documents", f"{root}/checkpoint"))
+    return document_summary(spark.read.parquet(f"{root}/documents"))
