@@ -20,7 +20,11 @@ PERIODS = [("weekly", 6, 8), ("biweekly", 13, 16), ("monthly", 27, 33),
 
 
 def _spend_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    tx = unified(envelopes(spark, tables_dir), institutions(spark, tables_dir))
+    return spend_rows(unified(envelopes(spark, tables_dir), institutions(spark, tables_dir)))
+
+
+def spend_rows(tx: DataFrame) -> DataFrame:
+    """Spending rows of unified transactions with a merchant key and ``spend``."""
     return (tx.filter((F.col("amount") < 0) & F.col("date").isNotNull()
                       & F.col("account_id").isNotNull())
             .withColumn("merchant", fold_key(F.col("description")))
@@ -30,6 +34,12 @@ def _spend_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def recurring_payments(spark: SparkSession, tables_dir: str, min_payments: int = 3,
                        amount_tolerance: float = 0.2) -> DataFrame:
+    """Recurring payment series of every account (see ``find_recurring``)."""
+    return find_recurring(_spend_rows(spark, tables_dir), min_payments, amount_tolerance)
+
+
+def find_recurring(rows: DataFrame, min_payments: int = 3,
+                   amount_tolerance: float = 0.2) -> DataFrame:
     """Payments to one merchant from one account at a steady cycle.
 
     Per (account, merchant) the payments are ordered by date and the day gaps
@@ -39,7 +49,6 @@ def recurring_payments(spark: SparkSession, tables_dir: str, min_payments: int =
     range, and every amount is within ``amount_tolerance`` of the median
     amount.  One row per recurring series, with the next expected date.
     """
-    rows = _spend_rows(spark, tables_dir)
     series = ["provider", "source_id", "account_id", "merchant"]
     w = Window.partitionBy(*series).orderBy("date", "transaction_id")
     gaps = rows.withColumn("gap", F.datediff("date", F.lag("date").over(w)))
@@ -72,13 +81,17 @@ def recurring_payments(spark: SparkSession, tables_dir: str, min_payments: int =
 
 def spend_anomaly_scores(spark: SparkSession, tables_dir: str, min_history: int = 5,
                          threshold: float = 3.5) -> DataFrame:
+    """Unusual spending of every account (see ``score_spending``)."""
+    return score_spending(_spend_rows(spark, tables_dir), min_history, threshold)
+
+
+def score_spending(rows: DataFrame, min_history: int = 5, threshold: float = 3.5) -> DataFrame:
     """Robust z-score of every spending row against its account's history.
 
     score = |spend - median| / (1.4826 * MAD), with the account's median
     spend and median absolute deviation; accounts with fewer than
     ``min_history`` spending rows, or no spread, get a null score.
     """
-    rows = _spend_rows(spark, tables_dir)
     account = ["provider", "source_id", "account_id"]
     med = rows.groupBy(*account).agg(F.percentile_approx("spend", 0.5).alias("median_spend"),
                                      F.count(F.lit(1)).alias("history"))
@@ -94,6 +107,12 @@ def spend_anomaly_scores(spark: SparkSession, tables_dir: str, min_history: int
 
 
 def transfer_pair_matching(spark: SparkSession, tables_dir: str, max_days: int = 3) -> DataFrame:
+    """Transfers between one owner's accounts (see ``match_transfers``)."""
+    tx = unified(envelopes(spark, tables_dir), institutions(spark, tables_dir))
+    return match_transfers(tx, owner_entity_resolution(spark, tables_dir), max_days)
+
+
+def match_transfers(tx: DataFrame, owners: DataFrame, max_days: int = 3) -> DataFrame:
     """Outgoing and incoming transfers between accounts of the same owner.
 
     Owners come from ``owner_entity_resolution`` (Plaid identity).  An
@@ -103,9 +122,8 @@ def transfer_pair_matching(spark: SparkSession, tables_dir: str, max_days: int =
     its neighbour bucket, so no group is expanded into all pairs; each row
     keeps its nearest partner and only mutual choices are reported.
     """
-    tx = unified(envelopes(spark, tables_dir), institutions(spark, tables_dir)).filter(
-        (F.col("provider") == "plaid") & F.col("date").isNotNull() & (F.col("amount") != 0))
-    owners = owner_entity_resolution(spark, tables_dir)
+    tx = tx.filter((F.col("provider") == "plaid") & F.col("date").isNotNull()
+                   & (F.col("amount") != 0))
     keyed = tx.withColumn("account_key", F.concat_ws(":", "source_id", "account_id")).join(
         owners.select("account_key", "entity_id"), "account_key")
     bucket = F.floor(F.datediff("date", F.lit("1970-01-01")) / F.lit(2 * max_days + 1))
