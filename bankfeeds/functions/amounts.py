@@ -20,6 +20,43 @@ MISSING_MARKERS = ["", "NA", "N/A", "n/a", "NaN", "nan", "null", "NULL", "None",
 _NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 
+def amount_stages(df, columns: dict[str, str], present: dict[str, Column] | None = None):
+    """Parse several amount columns of ``df`` with staged projections.
+
+    ``columns`` maps a text column to the output name; ``present`` maps a text
+    column to a boolean column that is false when the file lacked it.  Adds
+    ``<out>`` and ``<out>_invalid`` (see ``parse_amount``).  The stripped and
+    parsed forms are computed once per value in their own projections, since
+    expressions under CASE branches are not shared by the optimizer.
+    """
+    present = present or {}
+    stripped = df.select("*", *[strip_unicode(F.col(t)).alias(f"_s_{o}") for t, o in columns.items()])
+    parsed = stripped.select("*", *[
+        F.when(F.col(f"_s_{o}") == "", F.lit(None)).otherwise(
+            F.replace(F.col(f"_s_{o}"), F.lit(","), F.lit(""))).alias(f"_nc_{o}")
+        for o in columns.values()])
+    parsed = parsed.select("*", *[
+        F.when(F.col(f"_nc_{o}").rlike(_NUMBER), F.col(f"_nc_{o}").try_cast(MONEY)).alias(f"_p_{o}")
+        for o in columns.values()])
+    outs = []
+    for t, o in columns.items():
+        value, invalid = _finish_amount(F.col(t), F.col(f"_s_{o}"), F.col(f"_p_{o}"),
+                                        present.get(t, F.lit(True)))
+        outs += [value.alias(o), invalid.alias(f"{o}_invalid")]
+    temp = [f"_{k}_{o}" for o in columns.values() for k in ("s", "nc", "p")]
+    return parsed.select("*", *outs).drop(*temp)
+
+
+def _finish_amount(text: Column, stripped: Column, parsed: Column, present: Column):
+    is_missing = text.isNull() | text.isin(MISSING_MARKERS)
+    value = (F.when(~present, F.lit(0).cast(MONEY))
+             .when(is_missing, F.lit(None).cast(MONEY))
+             .when(stripped == "", F.lit(0).cast(MONEY))
+             .otherwise(F.coalesce(parsed, F.lit(0).cast(MONEY))))
+    invalid = present & ~is_missing & (stripped != "") & parsed.isNull()
+    return value, F.coalesce(invalid, F.lit(False))
+
+
 def parse_amount(text: Column, present: Column | bool = True) -> tuple[Column, Column]:
     """Parse one amount text; returns ``(value, invalid_flag)``.
 
@@ -31,15 +68,9 @@ def parse_amount(text: Column, present: Column | bool = True) -> tuple[Column, C
     """
     present_col = F.lit(present) if isinstance(present, bool) else present
     stripped = strip_unicode(text)
-    no_commas = F.regexp_replace(stripped, ",", "")
+    no_commas = F.replace(stripped, F.lit(","), F.lit(""))
     parsed = F.when(no_commas.rlike(_NUMBER), no_commas.try_cast(MONEY))
-    is_missing = text.isNull() | text.isin(MISSING_MARKERS)
-    value = (F.when(~present_col, F.lit(0).cast(MONEY))
-             .when(is_missing, F.lit(None).cast(MONEY))
-             .when(stripped == "", F.lit(0).cast(MONEY))
-             .otherwise(F.coalesce(parsed, F.lit(0).cast(MONEY))))
-    invalid = (present_col & ~is_missing & (stripped != "") & parsed.isNull())
-    return value, F.coalesce(invalid, F.lit(False))
+    return _finish_amount(text, stripped, parsed, present_col)
 
 
 def signed_amount(debit: Column, credit: Column) -> Column:

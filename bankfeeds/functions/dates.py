@@ -31,17 +31,37 @@ DATE_READINGS = [
 ]
 
 
-def parse_statement_date(text: Column) -> Column:
-    """The first reading of ``DATE_READINGS`` that gives a valid date, else null."""
-    t = strip_unicode(text)
-    attempts = []
-    for guard, pattern in DATE_READINGS:
+def parse_statement_date(text: Column, stripped: bool = False) -> Column:
+    """The first reading of ``DATE_READINGS`` that gives a valid date, else null.
+
+    Pass ``stripped=True`` when ``text`` is already free of edge whitespace.
+    The guards of different separators exclude each other, so rows are first
+    dispatched on their separator and only that group's readings are tried,
+    in their listed order.
+    """
+    t = text if stripped else strip_unicode(text)
+
+    def attempt(guard: str, pattern: str) -> Column:
         if pattern == "iso":
             parsed = F.try_to_date(F.substring(t, 1, 10), "yyyy-MM-dd")
         else:
             parsed = F.try_to_date(t, pattern)
-        attempts.append(F.when(t.rlike(guard), parsed))
-    return F.coalesce(*attempts)
+        return F.when(t.rlike(guard), parsed)
+
+    groups: dict[str, list[Column]] = {"/": [], "-": [], "digits": [], "words": []}
+    for guard, pattern in DATE_READINGS:
+        if "/" in pattern:
+            groups["/"].append(attempt(guard, pattern))
+        elif "-" in pattern or pattern == "iso":
+            groups["-"].append(attempt(guard, pattern))
+        elif pattern == "yyyyMMdd":
+            groups["digits"].append(attempt(guard, pattern))
+        else:
+            groups["words"].append(attempt(guard, pattern))
+    return (F.when(t.contains("/"), F.coalesce(*groups["/"]))
+            .when(t.contains("-"), F.coalesce(*groups["-"]))
+            .when(t.rlike(r"^\d{8}$"), F.coalesce(*groups["digits"]))
+            .when(t.rlike("[A-Za-z]"), F.coalesce(*groups["words"])))
 
 
 def parse_day_first(text: Column) -> Column:

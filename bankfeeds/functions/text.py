@@ -33,6 +33,10 @@ def fold_key(col: Column) -> Column:
 NULL_WORDS = ["nan", "none", "null"]
 
 
+def _keep(part: Column) -> Column:
+    return (part != "") & ~F.lower(part).isin(NULL_WORDS)
+
+
 def merge_parts(parts: list[Column], sep: str = ": ") -> Column:
     """Join description parts, dropping empty and null-like ones.
 
@@ -40,9 +44,12 @@ def merge_parts(parts: list[Column], sep: str = ": ") -> Column:
     whose lower-case form is exactly one of ``NULL_WORDS`` are dropped.  Inner
     text is kept as given.  The result is never null.
     """
-    cleaned = F.array(*[F.coalesce(strip_unicode(p), F.lit("")) for p in parts])
-    kept = F.filter(cleaned, lambda s: (s != "") & ~F.lower(s).isin(NULL_WORDS))
-    return F.array_join(kept, sep)
+    return merge_stripped([strip_unicode(p) for p in parts], sep)
+
+
+def merge_stripped(parts: list[Column], sep: str = ": ") -> Column:
+    """``merge_parts`` for parts that are already stripped."""
+    return F.concat_ws(sep, *[F.when(_keep(p), p) for p in parts])
 
 
 def normalize_email(col: Column) -> Column:

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from bankfeeds.functions.amounts import parse_amount, round_cents, signed_amount
+from bankfeeds.functions.amounts import amount_stages, round_cents, signed_amount
 from bankfeeds.functions.dates import parse_statement_date
-from bankfeeds.functions.text import merge_parts
+from bankfeeds.functions.text import merge_stripped, strip_unicode
 from bankfeeds.operators.ordering import (
     add_chunk, chunk_counts, exclusive_prefix_sum, first_n_per_group)
 from bankfeeds.schemas import STATEMENT_COLUMNS
@@ -43,23 +43,35 @@ def clean_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
         "statement_id", "file_name", "supported",
         *[f"has_{c}" for c in AMOUNT_COLUMNS])
     joined = lines.withColumnRenamed("balance", "balance_text").join(info, "statement_id", "left")
-    out = joined
-    for text_col, name in AMOUNT_COLUMNS.items():
-        source = "balance_text" if text_col == "balance" else text_col
-        present = F.coalesce(F.col(f"has_{text_col}"), F.lit(True))
-        value, invalid = parse_amount(F.col(source), present)
-        out = out.withColumn(name, value).withColumn(f"{name}_invalid", invalid)
-    return out.drop(*[f"has_{c}" for c in AMOUNT_COLUMNS])
+    sources = {("balance_text" if c == "balance" else c): name for c, name in AMOUNT_COLUMNS.items()}
+    present = {("balance_text" if c == "balance" else c): F.coalesce(F.col(f"has_{c}"), F.lit(True))
+               for c in AMOUNT_COLUMNS}
+    return amount_stages(joined, sources, present).drop(*[f"has_{c}" for c in AMOUNT_COLUMNS])
+
+
+DESCRIPTION_COLUMNS = ["description1", "description2", "description3"]
+
+
+def with_description(df: DataFrame) -> DataFrame:
+    """Add the merged ``description``; each part is stripped once."""
+    staged = df.select("*", *[strip_unicode(F.col(c)).alias(f"_d_{c}") for c in DESCRIPTION_COLUMNS])
+    return staged.select("*", merge_stripped(
+        [F.col(f"_d_{c}") for c in DESCRIPTION_COLUMNS]).alias("description")).drop(
+        *[f"_d_{c}" for c in DESCRIPTION_COLUMNS])
 
 
 def normalize_lines(cleaned: DataFrame, currency: str = "USD") -> DataFrame:
     """Add the normalised transaction fields to cleaned lines."""
-    return (cleaned
-            .withColumn("posted_date", parse_statement_date(F.col("posted_transactions_date")))
-            .withColumn("amount", signed_amount(F.col("debit"), F.col("credit")))
-            .withColumn("description", merge_parts(
-                [F.col("description1"), F.col("description2"), F.col("description3")]))
-            .withColumn("currency", F.lit(currency)))
+    return with_description(with_posted_date(cleaned)).select(
+        "*", signed_amount(F.col("debit"), F.col("credit")).alias("amount"),
+        F.lit(currency).alias("currency"))
+
+
+def with_posted_date(df: DataFrame) -> DataFrame:
+    """Add ``posted_date``; the date text is stripped once, then read."""
+    stripped = df.select("*", strip_unicode(F.col("posted_transactions_date")).alias("_date_text"))
+    return stripped.select("*", parse_statement_date(F.col("_date_text"), stripped=True)
+                           .alias("posted_date")).drop("_date_text")
 
 
 def statement_batches(lines: DataFrame, size: int = 200) -> tuple[DataFrame, DataFrame]:

@@ -14,12 +14,11 @@ from pyspark.sql import functions as F
 
 from bankfeeds.functions.accounts import account_mask, account_number, pseudonym_columns
 from bankfeeds.functions.amounts import CENTS, round_cents
-from bankfeeds.functions.dates import month_start, parse_statement_date
-from bankfeeds.functions.text import merge_parts
+from bankfeeds.functions.dates import month_start
 from bankfeeds.operators.ordering import value_before
 from bankfeeds.operators.statements import (
     batch_accounts, batch_balances as summarize_batches, cap_lines, clean_lines, file_info,
-    nest_rows, normalize_lines, number_batches)
+    nest_rows, normalize_lines, number_batches, with_description, with_posted_date)
 from bankfeeds.runtime import load_table, work_path
 from bankfeeds.schemas import STATEMENT_COLUMNS
 
@@ -107,8 +106,7 @@ SELECT statement_id, row_pos, {_SQL_SIGNED} AS amount FROM ({CLEANED_LINES_SQL})
 
 def normalize_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Calendar posting date of every line; unreadable text gives null."""
-    return _lines(spark, tables_dir).select(
-        *KEY, parse_statement_date(F.col("posted_transactions_date")).alias("posted_date"))
+    return with_posted_date(_lines(spark, tables_dir)).select(*KEY, "posted_date")
 
 
 def _sql_date(col: str) -> str:
@@ -154,8 +152,7 @@ FROM statement_lines
 
 def merge_descriptions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One description per line from its three parts, null-like parts dropped."""
-    return _lines(spark, tables_dir).select(*KEY, merge_parts(
-        [F.col("description1"), F.col("description2"), F.col("description3")]).alias("description"))
+    return with_description(_lines(spark, tables_dir)).select(*KEY, "description")
 
 
 def _sql_part(col: str) -> str:
@@ -368,8 +365,7 @@ FROM p WHERE bal IS NOT NULL AND amount IS NOT NULL AND prev_balance IS NOT NULL
 
 
 def _line_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    cleaned = _cleaned(spark, tables_dir)
-    return cleaned.withColumn("posted_date", parse_statement_date(F.col("posted_transactions_date")))
+    return with_posted_date(_cleaned(spark, tables_dir))
 
 
 def statement_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -407,8 +403,7 @@ FROM o GROUP BY statement_id
 
 def quarantine_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
     """Statement lines with at least one problem, raw values and reasons."""
-    checks = clean_lines(lines, files).withColumn(
-        "posted_date", parse_statement_date(F.col("posted_transactions_date")))
+    checks = with_posted_date(clean_lines(lines, files))
     reasons = F.filter(F.array(
         F.when(F.col("debit_invalid") | F.col("credit_invalid") | F.col("balance_invalid"),
                F.lit("bad_amount")),

@@ -15,10 +15,6 @@ from pyspark.sql import functions as F
 
 from bankfeeds.schemas import BODY_SCHEMAS, ENVELOPE_KEY
 
-# Institutions is a fixed-size list; above this many rows it is not broadcast.
-MAX_BROADCAST_INSTITUTIONS = 100_000
-
-
 def product_of(kind: Column) -> Column:
     """The product of a kind: the text after its first underscore."""
     return F.regexp_extract(kind, r"^[^_]*_(.*)$", 1)
@@ -32,14 +28,14 @@ def enabled_products(institutions: DataFrame) -> DataFrame:
     return listed.unionByName(always).filter(F.col("product").isNotNull()).distinct()
 
 
-def _small(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast hint for a table whose row count is checked first."""
-    return F.broadcast(df) if df.count() <= max_rows else df
-
-
 def select_sources(envelopes: DataFrame, institutions: DataFrame) -> DataFrame:
-    """Keep envelopes of enabled institutions and enabled products."""
-    allowed = _small(enabled_products(institutions), MAX_BROADCAST_INSTITUTIONS)
+    """Keep envelopes of enabled institutions and enabled products.
+
+    The institution list is small and fixed; the planner broadcasts it from
+    its measured size (``spark.sql.autoBroadcastJoinThreshold``), and adaptive
+    execution re-checks that size at run time, so no hint is forced.
+    """
+    allowed = enabled_products(institutions)
     keyed = envelopes.withColumn("_product", product_of(F.col("kind")))
     return (keyed.join(allowed.withColumnRenamed("product", "_product"),
                        ["source_id", "_product"], "left_semi")
