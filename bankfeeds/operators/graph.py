@@ -31,13 +31,12 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         offered = (both.join(labels.withColumnRenamed("node", "dst"), "dst")
                    .groupBy(F.col("src").alias("node")).agg(F.min("label").alias("_offer")))
         stepped = (labels.join(offered, "node", "left")
-                   .select("node", F.least("label", F.coalesce("_offer", "label")).alias("label")))
+                   .select("node", F.col("label").alias("_old"),
+                           F.least("label", F.coalesce("_offer", "label")).alias("label")))
         parent = stepped.select(F.col("node").alias("label"), F.col("label").alias("_jump"))
-        jumped = (stepped.join(parent, "label", "left")
-                  .select("node", F.least("label", F.coalesce("_jump", "label")).alias("label")))
-        jumped = cut_lineage(jumped)
-        changed = (jumped.join(labels.withColumnRenamed("label", "_old"), "node")
-                   .filter(F.col("label") != F.col("_old")).limit(1).count())
-        labels = jumped
-        if changed == 0:
+        jumped = cut_lineage(
+            stepped.join(parent, "label", "left")
+            .select("node", "_old", F.least("label", F.coalesce("_jump", "label")).alias("label")))
+        labels = jumped.select("node", "label")
+        if jumped.filter(F.col("label") != F.col("_old")).isEmpty():
             return labels.withColumnRenamed("label", "component")

@@ -17,7 +17,7 @@ from bankfeeds.operators.latest import latest_per_key, merge_snapshot
 from bankfeeds.plans.exports import (
     flat_plaid_accounts, flat_plaid_transactions, flat_tink_accounts, flat_tink_transactions)
 from bankfeeds.plans.feeds import envelopes, institutions
-from bankfeeds.runtime import work_path
+from bankfeeds.runtime import cut_lineage, work_path
 
 SNAPSHOT_COLUMNS = ["provider", "source_id", "account_id", "name", "type", "balance", "currency",
                     "run_id", "fetched_at"]
@@ -197,8 +197,11 @@ def category_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def pending_resolution(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The settled view: pending rows replaced by a posted row are dropped."""
-    tx = latest_transactions(*_inputs(spark, tables_dir))
+    """The settled view: pending rows replaced by a posted row are dropped.
+
+    The current table is read by three joins, so it is materialised once.
+    """
+    tx = cut_lineage(latest_transactions(*_inputs(spark, tables_dir)))
     replacements = (tx.filter((F.col("pending") == F.lit(False))
                               & (F.col("pending_transaction_id") != ""))
                     .select("institution_id",
@@ -273,9 +276,8 @@ def approx_top_merchants(spark: SparkSession, tables_dir: str, share: float = 0.
     """
     rows = _merchant_rows(spark, tables_dir)
     per_merchant = rows.groupBy("institution_id", "merchant").agg(F.count(F.lit(1)).alias("_c"))
-    totals = rows.groupBy("institution_id").agg(F.count(F.lit(1)).alias("_n"))
-    joined = per_merchant.join(totals, "institution_id")
-    return (joined.withColumn("share", F.col("_c") / F.col("_n"))
+    totals = per_merchant.withColumn("_n", F.sum("_c").over(Window.partitionBy("institution_id")))
+    return (totals.withColumn("share", F.col("_c") / F.col("_n"))
             .filter(F.col("_c") >= F.lit(share) * F.col("_n"))
             .select("institution_id", "merchant", "share"))
 

@@ -13,6 +13,7 @@ from bankfeeds.functions.text import fold_key
 from bankfeeds.plans.accounts import unified
 from bankfeeds.plans.feeds import envelopes, institutions
 from bankfeeds.plans.identity import owner_entity_resolution
+from bankfeeds.runtime import cut_lineage
 
 # Recognised payment cycles: (name, shortest gap, longest gap) in days.
 PERIODS = [("weekly", 6, 8), ("biweekly", 13, 16), ("monthly", 27, 33),
@@ -90,8 +91,12 @@ def score_spending(rows: DataFrame, min_history: int = 5, threshold: float = 3.5
 
     score = |spend - median| / (1.4826 * MAD), with the account's median
     spend and median absolute deviation; accounts with fewer than
-    ``min_history`` spending rows, or no spread, get a null score.
+    ``min_history`` spending rows, or no spread, get a null score.  The rows
+    are read by two aggregations and two joins, so they are materialised once;
+    the per-account medians are sketches merged map-side, so a very active
+    account is never gathered in one task.
     """
+    rows = cut_lineage(rows)
     account = ["provider", "source_id", "account_id"]
     med = rows.groupBy(*account).agg(F.percentile_approx("spend", 0.5).alias("median_spend"),
                                      F.count(F.lit(1)).alias("history"))
@@ -124,8 +129,9 @@ def match_transfers(tx: DataFrame, owners: DataFrame, max_days: int = 3) -> Data
     """
     tx = tx.filter((F.col("provider") == "plaid") & F.col("date").isNotNull()
                    & (F.col("amount") != 0))
-    keyed = tx.withColumn("account_key", F.concat_ws(":", "source_id", "account_id")).join(
-        owners.select("account_key", "entity_id"), "account_key")
+    keyed = cut_lineage(
+        tx.withColumn("account_key", F.concat_ws(":", "source_id", "account_id")).join(
+            owners.select("account_key", "entity_id"), "account_key"))
     bucket = F.floor(F.datediff("date", F.lit("1970-01-01")) / F.lit(2 * max_days + 1))
     out = keyed.filter(F.col("amount") < 0).select(
         "entity_id", F.col("account_key").alias("out_account"),
@@ -135,8 +141,8 @@ def match_transfers(tx: DataFrame, owners: DataFrame, max_days: int = 3) -> Data
         "entity_id", F.col("account_key").alias("in_account"),
         F.col("transaction_id").alias("in_transaction_id"), F.col("date").alias("in_date"),
         F.col("amount").alias("abs_amount"), bucket.alias("_b"))
-    inc_near = inc.unionByName(inc.withColumn("_b", F.col("_b") - 1)).unionByName(
-        inc.withColumn("_b", F.col("_b") + 1))
+    inc_near = inc.withColumn("_b", F.explode(F.array(F.col("_b") - 1, F.col("_b"),
+                                                      F.col("_b") + 1)))
     pairs = (out.join(inc_near, ["entity_id", "abs_amount", "_b"])
              .filter((F.col("out_account") != F.col("in_account"))
                      & (F.abs(F.datediff("in_date", "out_date")) <= max_days))

@@ -208,3 +208,29 @@ def account_states(envs, institutions):
                         "balance": decode(amt.get("value")), "currency": amt.get("currencyCode"),
                         "run_id": e["run_id"], "fetched_at": e["fetched_at"]})
     return out
+
+
+def unified(envs, institutions):
+    tx = latest(plaid_transactions(envs, institutions), ("institution_id", "transaction_id"),
+                ("fetched_at", "run_id", "row_pos"))
+    out = [{"provider": "plaid", "source_id": t["institution_id"], "run_id": t["run_id"],
+            "account_id": t["account_id"], "transaction_id": t["transaction_id"], "date": t["date"],
+            "amount": None if t["amount"] is None else -t["amount"],
+            "currency": t["iso_currency_code"], "description": t["name"], "pending": t["pending"]}
+           for t in tx]
+    for t in tink_transactions(envs, institutions):
+        out.append({"provider": "tink", "source_id": t["source_id"], "run_id": t["run_id"],
+                    "account_id": t["accountId"], "transaction_id": t["id"], "date": t["date"],
+                    "amount": t["amount"], "currency": t["currency"],
+                    "description": t["description"],
+                    "pending": None if t["status"] is None else t["status"] == "PENDING"})
+    return out
+
+
+def fold(text):
+    """Stripped (Unicode whitespace) and lower-cased, as the matching key."""
+    return None if text is None else text.strip(WHITESPACE).lower()
+
+
+WHITESPACE = ("\t\n\x0b\x0c\r \x85\xa0 " + "".join(chr(c) for c in range(0x2000, 0x200b))
+              + "    　")
