@@ -81,3 +81,14 @@ def parse_iso_date(text: Column) -> Column:
 def month_start(date: Column) -> Column:
     """First day of the date's month."""
     return F.trunc(date, "month")
+
+
+def utc_date(ts: Column) -> Column:
+    """Calendar date of a timestamp in UTC, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
+
+
+def parse_utc_timestamp(text: Column) -> Column:
+    """ISO-8601 text as a timestamp; text without a zone is read as UTC."""
+    zoned = text.rlike(r"(Z|z|[+-]\d{2}(:?\d{2})?)$")
+    return F.when(zoned, text).otherwise(F.concat(text, F.lit("Z"))).try_cast("timestamp")

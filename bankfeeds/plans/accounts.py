@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bankfeeds.functions.accounts import iban_normalized, iban_valid
-from bankfeeds.functions.dates import month_start
+from bankfeeds.functions.dates import month_start, utc_date
 from bankfeeds.functions.text import fold_key
 from bankfeeds.operators.latest import latest_per_key, merge_snapshot
 from bankfeeds.plans.exports import (
@@ -150,7 +150,7 @@ def dormant_accounts(spark: SparkSession, tables_dir: str, days: int = 90) -> Da
     last = unified(env, inst).groupBy("source_id", "account_id").agg(
         F.max("date").alias("last_date"))
     joined = snap.join(last, ["source_id", "account_id"], "left").withColumn(
-        "as_of", F.to_date("fetched_at"))
+        "as_of", utc_date(F.col("fetched_at")))
     quiet = F.col("last_date").isNull() | (F.col("last_date") < F.date_sub("as_of", days))
     return joined.filter(quiet).select("provider", "source_id", "account_id", "as_of", "last_date")
 

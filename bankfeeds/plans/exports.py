@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bankfeeds.functions.amounts import decode_scaled
-from bankfeeds.functions.dates import parse_iso_date
+from bankfeeds.functions.dates import parse_iso_date, parse_utc_timestamp, utc_date
 from bankfeeds.operators.pages import PAGE_SIZE, mark_kept_pages
 from bankfeeds.plans.feeds import envelopes, in_trailing_window, institutions
 from bankfeeds.runtime import work_path
@@ -68,7 +68,7 @@ def flat_tink_accounts(env: DataFrame, inst: DataFrame) -> tuple[DataFrame, Data
         "run_id", "source_id", r.id.alias("id"), r["name"].alias("name"), r["type"].alias("type"),
         decode_scaled(amount.value.unscaledValue, amount.value.scale).alias("balance"),
         amount.currencyCode.alias("currency"), r.identifiers.iban.iban.alias("iban"),
-        r.dates.lastRefreshed.try_cast("timestamp").alias("lastRefreshed"), "fetched_at")
+        parse_utc_timestamp(r.dates.lastRefreshed).alias("lastRefreshed"), "fetched_at")
     return flat, rejected
 
 
@@ -109,7 +109,7 @@ def flat_plaid_transactions(env: DataFrame, inst: DataFrame, years: int = 2,
                     r.payment_channel.alias("payment_channel"),
                     F.coalesce(r.pending_transaction_id, F.lit("")).alias("pending_transaction_id"),
                     r.iso_currency_code.alias("iso_currency_code"), "fetched_at",
-                    F.to_date("fetched_at").alias("_as_of"))
+                    utc_date(F.col("fetched_at")).alias("_as_of"))
             .filter(in_trailing_window("date", "_as_of", years))
             .drop("_as_of"))
     return flat, rejected

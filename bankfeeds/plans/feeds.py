@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bankfeeds.functions.dates import parse_iso_date
+from bankfeeds.functions.dates import parse_iso_date, utc_date
 from bankfeeds.operators.pages import PAGE_SIZE, fetch_endings, mark_kept_pages
 from bankfeeds.runtime import load_table, work_path
 from bankfeeds.sources.responses import (
@@ -155,5 +155,5 @@ def trailing_window(spark: SparkSession, tables_dir: str, years: int = 2) -> Dat
         "run_id", "source_id", "page_offset", "pos",
         F.col("rec.transaction_id").alias("transaction_id"),
         parse_iso_date(F.col("rec.date")).alias("date"),
-        F.to_date("fetched_at").alias("as_of"))
+        utc_date(F.col("fetched_at")).alias("as_of"))
     return dated.filter(in_trailing_window("date", "as_of", years))

@@ -110,3 +110,16 @@ def test_normalize_phone(spark):
     df = one_col(spark, ["+1 (555) 000-0042", " 555.123 ", "abc", None])
     got = [r.p for r in df.select(normalize_phone(F.col("v")).alias("p")).collect()]
     assert got == ["+15550000042", "555123", None, None]
+
+
+def test_utc_helpers_ignore_session_zone(spark):
+    from bankfeeds.functions.dates import parse_utc_timestamp, utc_date
+    df = spark.createDataFrame([("2024-03-01T23:30:00Z",), ("2024-03-01T23:30:00",),
+                                ("2024-03-02T01:00:00+02:00",), ("junk",)], "v string")
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        got = [r.d for r in df.select(utc_date(parse_utc_timestamp(F.col("v"))).alias("d")).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert got == [dt.date(2024, 3, 1), dt.date(2024, 3, 1), dt.date(2024, 3, 1), None]

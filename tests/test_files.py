@@ -123,3 +123,25 @@ def test_read_statements_rejects_bad_header(spark):
     assert got == [(0, "1,0", 'a "q"', None), (1, None, None, None), (2, "", "x", None)]
     assert sorted((r.statement_id, r.reason.split(":")[0]) for r in rejected.collect()) == [
         ("s2", "unknown columns"), ("s3", "unsupported file type")]
+
+
+def test_load_statement_dispatches_and_rejects(spark):
+    import pytest
+    from bankfeeds.sources.statement_files import load_statement
+    root = tempfile.mkdtemp()
+    with open(f"{root}/s.csv", "w") as fh:
+        fh.write("debit_amount,posted_transactions_date\r\n1.00,2024-01-01\r\n2.00,2024-01-02\r\n")
+    with open(f"{root}/s.txt", "w") as fh:
+        fh.write("debit_amount\r\n1\r\n")
+    got = load_statement(spark, f"{root}/s.csv").orderBy("row_pos").collect()
+    assert [(r.statement_id, r.row_pos, r.debit_amount) for r in got] == [("s", 0, "1.00"), ("s", 1, "2.00")]
+    with pytest.raises(ValueError):
+        load_statement(spark, f"{root}/s.txt")
+
+
+def test_union_feeds_tags_rows(spark):
+    from bankfeeds.operators.feeds import union_feeds
+    a = spark.createDataFrame([("t1", 1), ("t1", 1)], "id string, v long")
+    b = spark.createDataFrame([(2, "t2")], "v long, id string")
+    got = sorted((r.institution_id, r.id, r.v) for r in union_feeds({"ins_a": a, "ins_b": b}).collect())
+    assert got == [("ins_a", "t1", 1), ("ins_a", "t1", 1), ("ins_b", "t2", 2)]
