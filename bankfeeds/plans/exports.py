@@ -18,7 +18,7 @@ from bankfeeds.plans.feeds import envelopes, in_trailing_window, institutions
 from bankfeeds.runtime import work_path
 from bankfeeds.schemas import OWNERS
 from bankfeeds.sources.csv_tables import export_csv
-from bankfeeds.sources.responses import select_sources, usable_pages, usable_records
+from bankfeeds.sources.responses import parse_kind, usable_records
 
 PLAID_ACCOUNT_COLUMNS = [
     "run_id", "institution_id", "account_id", "name", "official_name", "subtype", "type", "mask",
@@ -46,8 +46,23 @@ def _write_rejected(rejected: DataFrame, name: str) -> None:
     rejected.write.parquet(work_path(spark, name, "rejected"))
 
 
-def flat_plaid_accounts(env: DataFrame, inst: DataFrame) -> tuple[DataFrame, DataFrame]:
-    records, rejected = usable_records(env, "plaid_accounts", institutions=inst)
+def _records(env: DataFrame, kind: str, inst: DataFrame | None, once: bool
+             ) -> tuple[DataFrame, DataFrame]:
+    """Usable records and corrupt envelopes of a kind.
+
+    With ``once`` the bodies are parsed a single time into a materialised
+    table (worth it when both outputs are used); otherwise each output is a
+    lazy plan of its own.
+    """
+    if once:
+        parsed = parse_kind(env, kind, institutions=inst)
+        return parsed.records, parsed.rejected
+    return usable_records(env, kind, institutions=inst)
+
+
+def flat_plaid_accounts(env: DataFrame, inst: DataFrame, once: bool = False
+                        ) -> tuple[DataFrame, DataFrame]:
+    records, rejected = _records(env, "plaid_accounts", inst, once)
     r = F.col("rec")
     flat = records.select(
         "run_id", F.col("source_id").alias("institution_id"), r.account_id.alias("account_id"),
@@ -60,8 +75,9 @@ def flat_plaid_accounts(env: DataFrame, inst: DataFrame) -> tuple[DataFrame, Dat
     return flat, rejected
 
 
-def flat_tink_accounts(env: DataFrame, inst: DataFrame) -> tuple[DataFrame, DataFrame]:
-    records, rejected = usable_records(env, "tink_accounts", institutions=inst)
+def flat_tink_accounts(env: DataFrame, inst: DataFrame, once: bool = False
+                       ) -> tuple[DataFrame, DataFrame]:
+    records, rejected = _records(env, "tink_accounts", inst, once)
     r = F.col("rec")
     amount = r.balances.available.amount
     flat = records.select(
@@ -72,8 +88,9 @@ def flat_tink_accounts(env: DataFrame, inst: DataFrame) -> tuple[DataFrame, Data
     return flat, rejected
 
 
-def flat_tink_transactions(env: DataFrame, inst: DataFrame | None) -> tuple[DataFrame, DataFrame]:
-    records, rejected = usable_records(env, "tink_transactions", institutions=inst)
+def flat_tink_transactions(env: DataFrame, inst: DataFrame | None, once: bool = False
+                           ) -> tuple[DataFrame, DataFrame]:
+    records, rejected = _records(env, "tink_transactions", inst, once)
     r = F.col("rec")
     flat = records.select(
         "run_id", "source_id", "page_offset", "pos", r.id.alias("id"),
@@ -90,15 +107,15 @@ def flat_plaid_transactions(env: DataFrame, inst: DataFrame, years: int = 2,
                             page_size: int = PAGE_SIZE) -> tuple[DataFrame, DataFrame]:
     """Transactions of the kept pages, inside the trailing window.
 
-    Pages are assembled from page metadata first; records of pages after a
-    gap, a failure or a short page are dropped before any date filtering.
+    Bodies are parsed once (``parse_kind``); pages are assembled from the
+    page metadata of that parse, and records of pages after a gap, a failure
+    or a short page are dropped before any date filtering.
     """
-    selected = select_sources(env.filter(F.col("kind") == "plaid_transactions"), inst)
-    kept = (mark_kept_pages(usable_pages(selected, "plaid_transactions"), page_size)
+    parsed = parse_kind(env, "plaid_transactions", institutions=inst)
+    kept = (mark_kept_pages(parsed.pages, page_size)
             .filter("kept").select("run_id", "source_id", "page_offset"))
-    records, rejected = usable_records(selected, "plaid_transactions")
     r = F.col("rec")
-    flat = (records.join(kept, ["run_id", "source_id", "page_offset"], "left_semi")
+    flat = (parsed.records.join(kept, ["run_id", "source_id", "page_offset"], "left_semi")
             .select("run_id", (F.col("page_offset") + F.col("pos")).alias("row_pos"),
                     F.col("source_id").alias("institution_id"), r.account_id.alias("account_id"),
                     r.transaction_id.alias("transaction_id"), r.amount.alias("amount"),
@@ -112,12 +129,13 @@ def flat_plaid_transactions(env: DataFrame, inst: DataFrame, years: int = 2,
                     utc_date(F.col("fetched_at")).alias("_as_of"))
             .filter(in_trailing_window("date", "_as_of", years))
             .drop("_as_of"))
-    return flat, rejected
+    return flat, parsed.rejected
 
 
-def identity_accounts(env: DataFrame, inst: DataFrame) -> tuple[DataFrame, DataFrame]:
+def identity_accounts(env: DataFrame, inst: DataFrame, once: bool = False
+                      ) -> tuple[DataFrame, DataFrame]:
     """Usable identity records: one row per account with its owners parsed."""
-    records, rejected = usable_records(env, "plaid_identity", institutions=inst)
+    records, rejected = _records(env, "plaid_identity", inst, once)
     flat = records.select(
         "run_id", F.col("source_id").alias("institution_id"),
         F.col("rec.account_id").alias("account_id"),
@@ -126,8 +144,9 @@ def identity_accounts(env: DataFrame, inst: DataFrame) -> tuple[DataFrame, DataF
     return flat, rejected
 
 
-def flat_plaid_identity(env: DataFrame, inst: DataFrame) -> tuple[DataFrame, DataFrame]:
-    accounts, rejected = identity_accounts(env, inst)
+def flat_plaid_identity(env: DataFrame, inst: DataFrame, once: bool = False
+                        ) -> tuple[DataFrame, DataFrame]:
+    accounts, rejected = identity_accounts(env, inst, once)
     o = F.coalesce(F.col("owners"), F.array())
 
     def flat_json(pick) -> F.Column:
@@ -151,7 +170,8 @@ def _export(spark: SparkSession, name: str, flat: DataFrame, rejected: DataFrame
 
 def plaid_accounts_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Plaid accounts of enabled institutions, written as headed CSV."""
-    flat, rejected = flat_plaid_accounts(envelopes(spark, tables_dir), institutions(spark, tables_dir))
+    flat, rejected = flat_plaid_accounts(envelopes(spark, tables_dir), institutions(spark, tables_dir),
+                          once=True)
     return _export(spark, "plaid_accounts_export", flat, rejected, PLAID_ACCOUNT_COLUMNS, True)
 
 
@@ -165,20 +185,22 @@ def plaid_transactions_export(spark: SparkSession, tables_dir: str, years: int =
 
 def plaid_identity_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per identity account with owners and contacts as JSON text."""
-    flat, rejected = flat_plaid_identity(envelopes(spark, tables_dir), institutions(spark, tables_dir))
+    flat, rejected = flat_plaid_identity(envelopes(spark, tables_dir), institutions(spark, tables_dir),
+                          once=True)
     return _export(spark, "plaid_identity_export", flat, rejected, PLAID_IDENTITY_COLUMNS, False)
 
 
 def tink_accounts_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tink accounts with exact available balances, written as headed CSV."""
-    flat, rejected = flat_tink_accounts(envelopes(spark, tables_dir), institutions(spark, tables_dir))
+    flat, rejected = flat_tink_accounts(envelopes(spark, tables_dir), institutions(spark, tables_dir),
+                          once=True)
     return _export(spark, "tink_accounts_export", flat, rejected, TINK_ACCOUNT_COLUMNS, False)
 
 
 def tink_transactions_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tink transactions with exact amounts, pending ones kept, as headed CSV."""
     flat, rejected = flat_tink_transactions(envelopes(spark, tables_dir),
-                                            institutions(spark, tables_dir))
+                                            institutions(spark, tables_dir), once=True)
     return _export(spark, "tink_transactions_export", flat, rejected,
                    TINK_TRANSACTION_COLUMNS, False)
 

@@ -10,9 +10,12 @@ text out of the shuffle.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bankfeeds.runtime import cut_lineage
 from bankfeeds.schemas import BODY_SCHEMAS, ENVELOPE_KEY
 
 def product_of(kind: Column) -> Column:
@@ -129,3 +132,58 @@ def usable_pages(envelopes: DataFrame, kind: str) -> DataFrame:
     """Per request of one kind (copies once): route and record count."""
     routed = with_route(envelopes.filter(F.col("kind") == kind))
     return dedupe_envelopes(routed.select(*ENVELOPE_KEY, "fetched_at", "route", "n_records"))
+
+
+@dataclass
+class ParsedKind:
+    """One parse of every envelope of a kind, in three views.
+
+    ``records``: one row per record of usable envelopes (``pos``, ``rec``),
+    copies once.  ``pages``: one row per request with ``route`` and
+    ``n_records``.  ``rejected``: corrupt envelopes with their bodies.
+    """
+
+    records: DataFrame
+    pages: DataFrame
+    rejected: DataFrame
+
+
+def parse_kind(envelopes: DataFrame, kind: str, *, institutions: DataFrame | None = None
+               ) -> ParsedKind:
+    """Parse the bodies of one kind once and materialise a narrow table.
+
+    Each envelope becomes its records (or one empty row when it has none),
+    carrying the page's route and record count; only corrupt envelopes keep
+    their raw body.  The table is checkpointed in the shared folder, so the
+    three views read it instead of parsing the JSON again, and a lost
+    executor does not send the job back to the raw bodies.
+    """
+    field = BODY_SCHEMAS[kind][0]
+    env = envelopes.filter(F.col("kind") == kind)
+    if institutions is not None:
+        env = select_sources(env, institutions)
+    parsed = env.withColumn("_p", _parsed(kind))
+    corrupt = (F.col("body").isNotNull()
+               & (F.col("_p").isNull() | F.col("_p._corrupt_record").isNotNull()))
+    staged = parsed.select(*ENVELOPE_KEY, "fetched_at", "error_code", "_p",
+                           corrupt.alias("corrupt"), F.col("body").isNull().alias("no_body"),
+                           F.when(corrupt, F.col("body")).alias("corrupt_body"))
+    route = (F.when((F.col("kind") == "plaid_auth")
+                    & (F.col("error_code") == "PRODUCT_NOT_SUPPORTED"), "unsupported")
+             .when(F.col("error_code").isNotNull() | F.col("no_body") | F.col("corrupt"), "error")
+             .otherwise("ok"))
+    ok = route == "ok"
+    narrow = staged.select(
+        *ENVELOPE_KEY, "fetched_at", "error_code", "corrupt", "corrupt_body",
+        route.alias("route"),
+        F.when(ok, _record_count(F.col("_p"), field)).alias("n_records"),
+        F.posexplode_outer(F.when(ok, F.col("_p")[field])).alias("pos", "rec"))
+    table = cut_lineage(narrow.withColumn("pos", F.col("pos").cast("bigint")))
+    records = (table.filter(F.col("rec").isNotNull() | F.col("pos").isNotNull())
+               .filter(F.col("route") == "ok")
+               .select("run_id", "source_id", "kind", "page_offset", "fetched_at", "pos", "rec")
+               .dropDuplicates([*ENVELOPE_KEY, "pos"]))
+    pages = dedupe_envelopes(table.select(*ENVELOPE_KEY, "fetched_at", "route", "n_records"))
+    rejected = dedupe_envelopes(table.filter("corrupt").select(
+        *ENVELOPE_KEY, "error_code", F.col("corrupt_body").alias("body"), "fetched_at"))
+    return ParsedKind(records, pages, rejected)

@@ -49,7 +49,7 @@ def ingest_new_responses(stream: DataFrame, institutions: DataFrame, out: str, r
     fresh = stream.dropDuplicates(ENVELOPE_KEY)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        rows, bad = flat_tink_transactions(batch, institutions)
+        rows, bad = flat_tink_transactions(batch, institutions, once=True)
         rows.select(*TINK_TRANSACTION_COLUMNS).write.mode("overwrite").parquet(
             f"{out}/batch={batch_id}")
         bad.write.mode("overwrite").parquet(f"{rejected}/batch={batch_id}")

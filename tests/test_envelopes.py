@@ -209,3 +209,18 @@ def test_latest_state_tables(spark, tables):
     tx = ref.latest(ref.plaid_transactions(envs, inst), ("institution_id", "transaction_id"),
                     ("fetched_at", "run_id", "row_pos"))
     assert_same(accounts.transactions_upsert(spark, d), tx, accounts.TRANSACTION_COLUMNS)
+
+
+def test_parse_kind_views(spark, tables):
+    from bankfeeds.sources.responses import parse_kind
+    d, envs, inst = tables
+    env = spark.read.parquet(f"{d}/api_responses.parquet")
+    for kind in ref.RECORDS:
+        parsed = parse_kind(env, kind)
+        mine = ref.dedupe([e for e in envs if e["kind"] == kind])
+        corrupt = [e for e in mine if ref.route(e)[2]]
+        assert_same(parsed.rejected, corrupt, ["run_id", "source_id", "kind", "page_offset", "body"])
+        pages = [{**e, "route": ref.route(e)[0], "n_records": ref.route(e)[1]} for e in mine]
+        assert_same(parsed.pages, pages, ["run_id", "source_id", "page_offset", "route", "n_records"])
+        count = sum(len(ref.records(e)) for e in mine if ref.route(e)[0] == "ok")
+        assert parsed.records.count() == count
