@@ -1,20 +1,21 @@
 """Latest-state tables: pick the newest row per key and merge snapshots.
 
-Without a transactional table format, a snapshot table is a folder of
-numbered versions (``v000001``, ...).  A merge reads the newest complete
-version, combines it with the incoming rows, keeps the newest row per key and
-writes the next version; nothing is deleted, and merging the same input again
-yields the same rows.
+A snapshot table is Parquet partitioned by a hash bucket of its key.  A merge
+reads only the buckets that incoming keys fall in, keeps the newest row per
+key, and rewrites just those buckets (dynamic partition overwrite); other
+buckets are not touched.  Nothing is deleted, and merging the same input
+again yields the same rows.
 """
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_VERSION = re.compile(r"^v(\d{6})$")
+from bankfeeds.runtime import cut_lineage
+
+BUCKET = "_bucket"
+DEFAULT_BUCKETS = 64
 
 
 def latest_per_key(df: DataFrame, key: list[str], order: list[str]) -> DataFrame:
@@ -35,42 +36,39 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath, jvm
 
 
-def list_versions(spark: SparkSession, table_path: str) -> list[int]:
-    """Complete versions of a snapshot table, ascending."""
-    fs, hpath, jvm = _fs(spark, table_path)
-    if not fs.exists(hpath):
-        return []
-    found = []
-    for status in fs.listStatus(hpath):
-        m = _VERSION.match(status.getPath().getName())
-        if m and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            found.append(int(m.group(1)))
-    return sorted(found)
+def bucket_of(key: list[str], buckets: int) -> F.Column:
+    return F.pmod(F.xxhash64(*[F.col(k) for k in key]), F.lit(buckets)).cast("int")
 
 
-def read_snapshot(spark: SparkSession, table_path: str, before: int | None = None) -> DataFrame | None:
-    """The newest complete version (below ``before`` when given), or None."""
-    versions = [v for v in list_versions(spark, table_path) if before is None or v < before]
-    if not versions:
+def read_snapshot(spark: SparkSession, table_path: str) -> DataFrame | None:
+    """The snapshot table without its bucket column, or None if absent."""
+    fs, hpath, _ = _fs(spark, table_path)
+    if not fs.exists(hpath) or not any(
+            st.getPath().getName().startswith(f"{BUCKET}=") for st in fs.listStatus(hpath)):
         return None
-    return spark.read.parquet(f"{table_path.rstrip('/')}/v{versions[-1]:06d}")
+    return spark.read.parquet(table_path).drop(BUCKET)
 
 
 def merge_snapshot(spark: SparkSession, table_path: str, incoming: DataFrame, key: list[str],
-                   order: list[str], version: int | None = None) -> DataFrame:
-    """Merge ``incoming`` into the snapshot table and return the new version.
+                   order: list[str], buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """Merge ``incoming`` into the snapshot table and return the table.
 
     A row replaces the stored row of its key only when its ``order`` tuple is
-    greater; new keys are inserted and no key is deleted.  ``version`` pins
-    the version number (streaming uses the batch id so that a replayed batch
-    rewrites the same version).
+    greater; new keys are inserted and no key is deleted.  Only buckets that
+    incoming keys hash to are read and rewritten; the list of touched buckets
+    has at most ``buckets`` entries.  The merged buckets are checkpointed
+    before the overwrite, so the table is never read and replaced by the same
+    job.
     """
-    if version is None:
-        existing = list_versions(spark, table_path)
-        version = (existing[-1] + 1) if existing else 1
-    current = read_snapshot(spark, table_path, before=version)
-    combined = incoming if current is None else current.unionByName(incoming.select(*current.columns))
-    merged = latest_per_key(combined, key, order).select(*incoming.columns)
-    out = f"{table_path.rstrip('/')}/v{version:06d}"
-    merged.write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    columns = incoming.columns
+    inc = incoming.withColumn(BUCKET, bucket_of(key, buckets))
+    current = read_snapshot(spark, table_path)
+    if current is not None:
+        touched = [r[0] for r in inc.select(BUCKET).distinct().collect()]
+        stored = (spark.read.parquet(table_path).filter(F.col(BUCKET).isin(touched))
+                  .select(*columns, BUCKET))
+        inc = stored.unionByName(inc.select(*columns, BUCKET))
+    merged = cut_lineage(latest_per_key(inc, [BUCKET, *key], order))
+    (merged.hint("rebalance", BUCKET).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(table_path))
+    return spark.read.parquet(table_path).select(*columns)

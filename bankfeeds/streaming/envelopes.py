@@ -88,10 +88,10 @@ def stream_accounts_upsert(stream: DataFrame, institutions: DataFrame, table: st
                            checkpoint: str):
     """Merge the newest state of arriving accounts into the snapshot table.
 
-    Micro-batch ``n`` writes snapshot version ``n + 1`` from version ``n`` or
-    older, so a replayed batch produces the same version again.  A state
-    replaces the stored one only when it was fetched later (ties: greater
-    run), so late arrivals never overwrite newer states.
+    Each micro-batch rewrites only the key buckets its accounts fall in.  A
+    state replaces the stored one only when it was fetched later (ties:
+    greater run), so late arrivals never overwrite newer states, and a
+    replayed batch changes nothing.
     """
     accounts = stream.filter(F.col("kind").isin("plaid_accounts", "tink_accounts"))
 
@@ -99,8 +99,7 @@ def stream_accounts_upsert(stream: DataFrame, institutions: DataFrame, table: st
         incoming = latest_per_key(account_states(batch, institutions),
                                   ["source_id", "account_id"], ["fetched_at", "run_id"])
         merge_snapshot(batch.sparkSession, table, incoming.select(*SNAPSHOT_COLUMNS),
-                       ["source_id", "account_id"], ["fetched_at", "run_id"],
-                       version=batch_id + 1)
+                       ["source_id", "account_id"], ["fetched_at", "run_id"])
 
     return (accounts.writeStream.foreachBatch(write_batch)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())

@@ -7,7 +7,7 @@ import random
 import tempfile
 
 from bankfeeds.operators.graph import connected_components
-from bankfeeds.operators.latest import list_versions, merge_snapshot
+from bankfeeds.operators.latest import merge_snapshot
 
 
 def test_merge_snapshot_updates_inserts_and_is_idempotent(spark):
@@ -20,12 +20,14 @@ def test_merge_snapshot_updates_inserts_and_is_idempotent(spark):
     merge_snapshot(spark, table, first, ["k"], ["at", "run"])
     late = spark.createDataFrame([("a", "a2", t(3), "r2"), ("b", "b0", t(2), "r0"),
                                   ("c", "c1", t(1), "r2"), ("a", "a3", t(3), "r3")], schema)
-    merged = merge_snapshot(spark, table, late, ["k"], ["at", "run"])
-    got = {r.k: r.v for r in merged.collect()}
-    assert got == {"a": "a3", "b": "b1", "c": "c1"}
-    again = merge_snapshot(spark, table, late, ["k"], ["at", "run"])
-    assert sorted(again.collect()) == sorted(merged.collect())
-    assert list_versions(spark, table) == [1, 2, 3]
+    # A merge returns a view of the table, so rows are collected before the next one.
+    merged = sorted(merge_snapshot(spark, table, late, ["k"], ["at", "run"]).collect())
+    assert {r.k: r.v for r in merged} == {"a": "a3", "b": "b1", "c": "c1"}
+    again = sorted(merge_snapshot(spark, table, late, ["k"], ["at", "run"]).collect())
+    assert again == merged
+    other = spark.createDataFrame([("zz", "z1", t(1), "r9")], schema)
+    after = {r.k: r.v for r in merge_snapshot(spark, table, other, ["k"], ["at", "run"]).collect()}
+    assert after == {"a": "a3", "b": "b1", "c": "c1", "zz": "z1"}
 
 
 def test_connected_components_match_union_find(spark):
