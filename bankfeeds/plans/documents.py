@@ -78,7 +78,7 @@ def document_summary(docs: DataFrame) -> DataFrame:
 
 def statement_account_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build every batch account's document, write them as JSON Lines, summarise."""
-    docs = account_documents(load_table(spark, tables_dir, "statement_lines"),
+    docs = account_documents(load_table(spark, tables_dir, "statement_lines", spread_out=True),
                              load_table(spark, tables_dir, "statement_files"))
     out = work_path(spark, "statement_account_documents")
     docs.write.option("ignoreNullFields", "false").json(out)

@@ -21,7 +21,7 @@ ENVELOPE_COLUMNS = [*ENVELOPE_KEY, "error_code", "body", "fetched_at"]
 
 
 def envelopes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return load_table(spark, tables_dir, "api_responses")
+    return load_table(spark, tables_dir, "api_responses", spread_out=True)
 
 
 def institutions(spark: SparkSession, tables_dir: str) -> DataFrame:

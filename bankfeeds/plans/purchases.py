@@ -16,7 +16,7 @@ PURCHASE_FIELDS = ["category", "item", "quantity", "price_per_unit", "total_spen
 
 
 def purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return load_table(spark, tables_dir, "purchases")
+    return load_table(spark, tables_dir, "purchases", spread_out=True)
 
 
 def purchase_documents(rows: DataFrame) -> DataFrame:

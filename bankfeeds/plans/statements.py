@@ -26,7 +26,7 @@ KEY = ["statement_id", "row_pos"]
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return load_table(spark, tables_dir, "statement_lines")
+    return load_table(spark, tables_dir, "statement_lines", spread_out=True)
 
 
 def _files(spark: SparkSession, tables_dir: str) -> DataFrame:

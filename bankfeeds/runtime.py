@@ -17,9 +17,31 @@ from pyspark.sql import DataFrame, SparkSession
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
-def load_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read one Parquet table ``<tables_dir>/<name>.parquet``."""
-    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+def load_table(spark: SparkSession, tables_dir: str, name: str, spread_out: bool = False
+               ) -> DataFrame:
+    """Read one Parquet table ``<tables_dir>/<name>.parquet``.
+
+    With ``spread_out`` the scan is spread over the session's parallelism when
+    it has fewer splits (see ``spread``); use it for tables whose rows carry
+    heavy per-row work such as parsing.
+    """
+    df = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    return spread(df) if spread_out else df
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the default parallelism if it has fewer partitions.
+
+    A table stored as one or a few large row groups is scanned by one task
+    per row group; when every row then needs CPU-heavy parsing, a cheap
+    shuffle of the raw rows lets all cores work.  Large inputs already have
+    many splits and are returned unchanged, so this never adds a shuffle at
+    scale.  Filters and column pruning still reach the scan below it.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
 
 
 def shared_root(spark: SparkSession) -> str:
