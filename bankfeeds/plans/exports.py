@@ -88,11 +88,10 @@ def flat_tink_accounts(env: DataFrame, inst: DataFrame, once: bool = False
     return flat, rejected
 
 
-def flat_tink_transactions(env: DataFrame, inst: DataFrame | None, once: bool = False
-                           ) -> tuple[DataFrame, DataFrame]:
-    records, rejected = _records(env, "tink_transactions", inst, once)
+def tink_transaction_columns(records: DataFrame) -> DataFrame:
+    """Tink transaction rows from records of usable envelopes."""
     r = F.col("rec")
-    flat = records.select(
+    return records.select(
         "run_id", "source_id", "page_offset", "pos", r.id.alias("id"),
         r.accountId.alias("accountId"), parse_iso_date(r.dates.booked).alias("date"),
         r.descriptions.display.alias("description"),
@@ -100,7 +99,12 @@ def flat_tink_transactions(env: DataFrame, inst: DataFrame | None, once: bool =
         r.amount.currencyCode.alias("currency"), r.status.alias("status"),
         r.types["type"].alias("type"),
         r.identifiers.providerTransactionId.alias("providerTransactionId"), "fetched_at")
-    return flat, rejected
+
+
+def flat_tink_transactions(env: DataFrame, inst: DataFrame | None, once: bool = False
+                           ) -> tuple[DataFrame, DataFrame]:
+    records, rejected = _records(env, "tink_transactions", inst, once)
+    return tink_transaction_columns(records), rejected
 
 
 def flat_plaid_transactions(env: DataFrame, inst: DataFrame, years: int = 2,

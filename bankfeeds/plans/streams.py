@@ -49,7 +49,7 @@ def stream_ingest_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = work_path(spark, "stream_ingest_counts")
     _twice(lambda: st.stream_ingest_counts(st.envelope_stream(spark, tables_dir, _GLOB),
                                            f"{root}/table", f"{root}/checkpoint"))
-    return spark.read.parquet(f"{root}/table").select(
+    return st.read_counts(spark, f"{root}/table").select(
         "kind", "source_id", "responses", "failed", "records")
 
 
@@ -74,4 +74,4 @@ def stream_statement_documents(spark: SparkSession, tables_dir: str) -> DataFram
     _twice(lambda: sst.stream_statement_documents(
         sst.statement_stream(spark, tables_dir, "statement_lines.parquet"), files,
         f"{root}/documents", f"{root}/checkpoint"))
-    return document_summary(spark.read.parquet(f"{root}/documents"))
+    return document_summary(sst.read_documents(spark, f"{root}/documents"))

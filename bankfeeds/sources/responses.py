@@ -101,14 +101,15 @@ def dedupe_envelopes(df: DataFrame) -> DataFrame:
     return df.dropDuplicates(ENVELOPE_KEY)
 
 
-def usable_records(envelopes: DataFrame, kind: str, *, institutions: DataFrame | None = None
-                   ) -> tuple[DataFrame, DataFrame]:
+def usable_records(envelopes: DataFrame, kind: str, *, institutions: DataFrame | None = None,
+                   dedupe: bool = True) -> tuple[DataFrame, DataFrame]:
     """Records of the usable envelopes of one kind, and the rejected envelopes.
 
     Usable means no error code, a body, and a body that parses.  When
     ``institutions`` is given, envelopes of disabled sources or products are
     dropped first.  Records come one per row as ``rec`` with their 0-based
-    ``pos``; copies of an envelope count once.
+    ``pos``; copies of an envelope count once (pass ``dedupe=False`` when the
+    envelopes are already unique, as in a stream that drops copies first).
     """
     field = BODY_SCHEMAS[kind][0]
     env = envelopes.filter(F.col("kind") == kind)
@@ -123,8 +124,9 @@ def usable_records(envelopes: DataFrame, kind: str, *, institutions: DataFrame |
     records = (parsed.filter(good)
                .select("run_id", "source_id", "kind", "page_offset", "fetched_at",
                        F.posexplode(F.col("_p")[field]).alias("pos", "rec"))
-               .withColumn("pos", F.col("pos").cast("bigint"))
-               .dropDuplicates([*ENVELOPE_KEY, "pos"]))
+               .withColumn("pos", F.col("pos").cast("bigint")))
+    if dedupe:
+        records = records.dropDuplicates([*ENVELOPE_KEY, "pos"])
     return records, rejected
 
 

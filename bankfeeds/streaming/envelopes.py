@@ -2,22 +2,47 @@
 
 Envelopes arrive as Parquet files in a landing folder.  Every job reads them
 as a file stream with the declared envelope schema, keeps its progress (and
-any state) in a checkpoint folder, and writes idempotently: a micro-batch
-that is replayed after a failure rewrites exactly what it wrote before.
+any state) in a checkpoint folder, and never overwrites or deletes output:
+append-only sinks are exactly-once through the checkpoint, and foreachBatch
+writers put each attempt in a new folder whose readers ignore replays.
 ``run_available`` processes everything that has arrived and stops, which is
 how a scheduled job runs; the same queries also run continuously.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bankfeeds.operators.latest import latest_per_key, merge_snapshot, read_snapshot
+from bankfeeds.operators.latest import _fs, latest_per_key, merge_snapshot, read_snapshot
 from bankfeeds.plans.accounts import SNAPSHOT_COLUMNS, account_states
-from bankfeeds.plans.exports import TINK_TRANSACTION_COLUMNS, flat_tink_transactions
+from bankfeeds.plans.exports import TINK_TRANSACTION_COLUMNS, tink_transaction_columns
 from bankfeeds.schemas import ENVELOPE, ENVELOPE_KEY
-from bankfeeds.sources.responses import with_route
+from bankfeeds.sources.responses import usable_records, with_route
+
+
+def attempt_folder(root: str, batch_id: int) -> str:
+    """A new folder for one write attempt of micro-batch ``batch_id``."""
+    return f"{root.rstrip('/')}/batch-{batch_id:010d}-{uuid.uuid4().hex}"
+
+
+def complete_attempts(spark: SparkSession, root: str, before: int | None = None) -> list[str]:
+    """Folders of finished attempts under ``root`` (optionally of earlier batches)."""
+    fs, hpath, jvm = _fs(spark, root)
+    if not fs.exists(hpath):
+        return []
+    out = []
+    for st in fs.listStatus(hpath):
+        name = st.getPath().getName()
+        if not name.startswith("batch-"):
+            continue
+        if before is not None and int(name.split("-")[1]) >= before:
+            continue
+        if fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+            out.append(st.getPath().toString())
+    return sorted(out)
 
 
 def envelope_stream(spark: SparkSession, landing: str, glob: str = "*.parquet",
@@ -29,33 +54,34 @@ def envelope_stream(spark: SparkSession, landing: str, glob: str = "*.parquet",
     return reader.parquet(landing)
 
 
-def run_available(query) -> None:
-    """Wait for an ``availableNow`` query and surface its failure."""
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
+def run_available(queries) -> None:
+    """Wait for ``availableNow`` queries and surface any failure."""
+    for query in queries if isinstance(queries, list) else [queries]:
+        query.awaitTermination()
+        if query.exception() is not None:
+            raise query.exception()
 
 
 def ingest_new_responses(stream: DataFrame, institutions: DataFrame, out: str, rejected: str,
-                         checkpoint: str):
+                         checkpoint: str) -> list:
     """Append flattened Tink transactions of newly arrived envelopes.
 
     Copies of a request are dropped against every request seen before (the
-    seen keys are streaming state in the checkpoint).  Each micro-batch writes
-    its rows to ``out/batch=<id>`` and its corrupt envelopes to
-    ``rejected/batch=<id>``, overwriting on replay, so restarts never
-    duplicate or lose rows.
+    seen keys are streaming state).  Two queries share the source: one
+    appends transaction rows to ``out``, the other appends corrupt envelopes
+    to ``rejected``; both use the exactly-once Parquet sink, so restarts
+    never duplicate or lose rows.  Returns the started queries.
     """
     fresh = stream.dropDuplicates(ENVELOPE_KEY)
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        rows, bad = flat_tink_transactions(batch, institutions, once=True)
-        rows.select(*TINK_TRANSACTION_COLUMNS).write.mode("overwrite").parquet(
-            f"{out}/batch={batch_id}")
-        bad.write.mode("overwrite").parquet(f"{rejected}/batch={batch_id}")
-
-    return (fresh.writeStream.foreachBatch(write_batch)
-            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    records, bad = usable_records(fresh, "tink_transactions", institutions=institutions,
+                                  dedupe=False)
+    rows = tink_transaction_columns(records).select(*TINK_TRANSACTION_COLUMNS)
+    return [
+        rows.writeStream.format("parquet").option("path", out)
+        .option("checkpointLocation", f"{checkpoint}/rows").trigger(availableNow=True).start(),
+        bad.writeStream.format("parquet").option("path", rejected)
+        .option("checkpointLocation", f"{checkpoint}/rejected").trigger(availableNow=True).start(),
+    ]
 
 
 def stream_response_dedup(stream: DataFrame, out: str, checkpoint: str):
@@ -69,7 +95,8 @@ def stream_response_dedup(stream: DataFrame, out: str, checkpoint: str):
 def stream_ingest_counts(stream: DataFrame, out: str, checkpoint: str):
     """Running per (kind, source) counts of requests, failures and records.
 
-    The whole result is rewritten after every micro-batch.
+    Each micro-batch appends the groups it changed, tagged with its batch id;
+    ``read_counts`` keeps the newest row of every group.
     """
     routed = with_route(stream.dropDuplicates(ENVELOPE_KEY))
     ok = F.col("route") == "ok"
@@ -78,12 +105,21 @@ def stream_ingest_counts(stream: DataFrame, out: str, checkpoint: str):
         F.coalesce(F.sum(F.when(ok, F.col("n_records"))), F.lit(0)).cast("bigint").alias("records"))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(out)
+        batch.withColumn("batch_id", F.lit(batch_id)).write.parquet(attempt_folder(out, batch_id))
 
-    return (counts.writeStream.outputMode("complete").foreachBatch(write_batch)
+    return (counts.writeStream.outputMode("update").foreachBatch(write_batch)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
+def read_counts(spark: SparkSession, out: str) -> DataFrame | None:
+    """Current counts: the newest appended row of every (kind, source) group."""
+    folders = complete_attempts(spark, out)
+    if not folders:
+        return None
+    rows = spark.read.parquet(*folders)
+    return latest_per_key(rows, ["kind", "source_id"], ["batch_id"]).drop("batch_id")
+
+
 def stream_accounts_upsert(stream: DataFrame, institutions: DataFrame, table: str,
                            checkpoint: str):
     """Merge the newest state of arriving accounts into the snapshot table.

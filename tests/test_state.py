@@ -26,8 +26,13 @@ def test_merge_snapshot_updates_inserts_and_is_idempotent(spark):
     again = sorted(merge_snapshot(spark, table, late, ["k"], ["at", "run"]).collect())
     assert again == merged
     other = spark.createDataFrame([("zz", "z1", t(1), "r9")], schema)
-    after = {r.k: r.v for r in merge_snapshot(spark, table, other, ["k"], ["at", "run"]).collect()}
+    after = {r.k: r.v for r in merge_snapshot(spark, table, other, ["k"], ["at", "run"],
+                                              buckets=4, full_every=2).collect()}
     assert after == {"a": "a3", "b": "b1", "c": "c1", "zz": "z1"}
+    for i in range(3):
+        extra = spark.createDataFrame([(f"n{i}", "x", t(1), "r1")], schema)
+        rows = merge_snapshot(spark, table, extra, ["k"], ["at", "run"], buckets=4, full_every=2)
+    assert {r.k for r in rows.collect()} == {"a", "b", "c", "zz", "n0", "n1", "n2"}
 
 
 def test_connected_components_match_union_find(spark):

@@ -67,7 +67,28 @@ def test_ingest_dedup_counts_and_upsert_survive_restarts(spark):
                 [*ENVELOPE_KEY, "error_code", "body", "fetched_at"])
     from bankfeeds.plans import feeds
     level1 = feeds.ingest_counts(spark, d).filter("level = 1").drop("level", "page_offset")
-    assert_same(spark.read.parquet(f"{root}/counts"), level1.collect())
+    assert_same(st.read_counts(spark, f"{root}/counts"), level1.collect())
     snap = latest_per_key(account_states(env, inst), ["source_id", "account_id"],
                           ["fetched_at", "run_id"]).select(*SNAPSHOT_COLUMNS)
     assert_same(st.current_snapshot(spark, f"{root}/snap").select(*SNAPSHOT_COLUMNS), snap.collect())
+
+
+def test_statement_documents_arrive_in_waves(spark):
+    from bankfeeds.plans.documents import account_documents
+    from bankfeeds.streaming import statements as sst
+    d = data_dir("sf0.001")
+    root = tempfile.mkdtemp()
+    lines = spark.read.parquet(f"{d}/statement_lines.parquet")
+    files = spark.read.parquet(f"{d}/statement_files.parquet")
+    ids = sorted(r.statement_id for r in lines.select("statement_id").distinct().collect())
+    first, second = ids[: len(ids) // 2], ids[len(ids) // 2:]
+    lines.filter(F.col("statement_id").isin(first)).write.parquet(f"{root}/w0")
+    lines.filter(F.col("statement_id").isin(second)).write.parquet(f"{root}/w1")
+    landing = f"{root}/landing"
+    for _ in feed(spark, [f"{root}/w0", f"{root}/w1"], landing):
+        st.run_available(sst.stream_statement_documents(
+            sst.statement_stream(spark, landing), files, f"{root}/docs", f"{root}/ck"))
+    got = sst.read_documents(spark, f"{root}/docs")
+    want = account_documents(lines, files)
+    # Statements arrive in id order here, so ids match the batch numbering.
+    assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
