@@ -67,3 +67,20 @@ def test_batches(spark):
     accounts = {(r.statement_id, r.batch_no, r.user_id) for r in batch_accounts(df, 200).collect()}
     assert accounts == {(s, b, u) for s, v in per.items() for b, u in v}
     assert spark.createDataFrame(out).groupBy("user_id").count().filter(F.col("count") > 200).count() == 0
+
+
+def test_nest_by_key_law(spark):
+    import os
+    from bankfeeds.plans.statements import nest_by_key
+    d = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    lines = spark.read.parquet(f"{d}/statement_lines.parquet")
+    nested = nest_by_key(spark, d)
+    flat = nested.select("statement_id", F.explode("Transactions").alias("t")).select(
+        "statement_id", "t.*")
+    assert flat.count() == lines.count()
+    assert flat.exceptAll(lines.select(*flat.columns)).count() == 0
+    for r in nested.collect():
+        pos = [t.row_pos for t in r.Transactions]
+        assert pos == sorted(pos) and len(pos) <= 200
+    again = nest_by_key(spark, d)
+    assert sorted(map(str, again.repartition(3).collect())) == sorted(map(str, nested.collect()))
