@@ -157,3 +157,61 @@ def trailing_window(spark: SparkSession, tables_dir: str, years: int = 2) -> Dat
         parse_iso_date(F.col("rec.date")).alias("date"),
         utc_date(F.col("fetched_at")).alias("as_of"))
     return dated.filter(in_trailing_window("date", "as_of", years))
+
+
+# DuckDB statements for the envelope jobs.  A body is corrupt when it is not a
+# complete JSON object; the record array is ``transactions`` for transaction
+# kinds and ``accounts`` for the others.
+_ROUTED_SQL = """
+WITH p AS (
+  SELECT *, body IS NOT NULL AND NOT coalesce(
+           json_type(CASE WHEN json_valid(body) THEN body END) = 'OBJECT', false) AS corrupt
+  FROM api_responses),
+r AS (
+  SELECT *, CASE WHEN kind = 'plaid_auth' AND error_code = 'PRODUCT_NOT_SUPPORTED' THEN 'unsupported'
+                 WHEN error_code IS NOT NULL OR body IS NULL OR corrupt THEN 'error' ELSE 'ok' END AS route,
+         CASE WHEN body IS NOT NULL AND NOT corrupt THEN coalesce(
+              CASE WHEN kind IN ('plaid_transactions', 'tink_transactions')
+                   THEN json_array_length(CASE WHEN NOT corrupt THEN body END, '$.transactions')
+                   ELSE json_array_length(CASE WHEN NOT corrupt THEN body END, '$.accounts') END, 0)
+              END AS n_parsed
+  FROM p)
+SELECT *, CASE WHEN route = 'ok' THEN n_parsed END AS n_records,
+       CASE WHEN route = 'unsupported' THEN 'unsupported' WHEN corrupt THEN 'corrupt'
+            WHEN body IS NULL THEN 'no_body' ELSE error_code END AS reason
+FROM r
+"""
+
+ROUTE_RESPONSES_SQL = f"""
+SELECT run_id, source_id, kind, page_offset, fetched_at, route, n_records FROM ({_ROUTED_SQL})
+"""
+
+READ_RESPONSES_SQL = f"""
+SELECT run_id, source_id, kind, page_offset, fetched_at, error_code, corrupt,
+       n_parsed AS n_records FROM ({_ROUTED_SQL})
+"""
+
+RESPONSE_ERROR_SUMMARY_SQL = f"""
+SELECT source_id, kind, reason, count(*) AS n, count(DISTINCT run_id) AS runs,
+       min(fetched_at) AS first_at, max(fetched_at) AS last_at
+FROM (SELECT DISTINCT ON (run_id, source_id, kind, page_offset) * FROM ({_ROUTED_SQL}))
+WHERE route <> 'ok' GROUP BY source_id, kind, reason
+"""
+
+RESPONSE_QUARANTINE_SQL = f"""
+SELECT DISTINCT r.run_id, r.source_id, r.kind, r.page_offset, r.fetched_at, r.reason
+FROM ({_ROUTED_SQL}) r JOIN institutions i ON r.source_id = i.source_id
+WHERE r.route <> 'ok' AND i.enabled
+  AND (regexp_extract(r.kind, '^[^_]*_(.*)$', 1) = 'accounts'
+       OR coalesce(list_contains(i.products, regexp_extract(r.kind, '^[^_]*_(.*)$', 1)), false))
+"""
+
+INGEST_COUNTS_SQL = f"""
+SELECT CAST(CASE WHEN GROUPING(kind) = 1 THEN 3 WHEN GROUPING(source_id) = 1 THEN 2
+                 WHEN GROUPING(page_offset) = 1 THEN 1 ELSE 0 END AS INTEGER) AS level,
+       kind, source_id, page_offset, count(*) AS responses,
+       count(*) FILTER (WHERE route <> 'ok') AS failed,
+       coalesce(sum(CASE WHEN route = 'ok' THEN n_records ELSE 0 END), 0)::BIGINT AS records
+FROM (SELECT DISTINCT ON (run_id, source_id, kind, page_offset) * FROM ({_ROUTED_SQL}))
+GROUP BY ROLLUP (kind, source_id, page_offset)
+"""

@@ -28,6 +28,11 @@ JOBS = [
     (statements.statement_file_validation, statements.STATEMENT_FILE_VALIDATION_SQL),
     (feeds.select_sources, feeds.SELECT_SOURCES_SQL),
     (feeds.dedupe_responses, feeds.DEDUPE_RESPONSES_SQL),
+    (feeds.route_responses, feeds.ROUTE_RESPONSES_SQL),
+    (feeds.read_responses, feeds.READ_RESPONSES_SQL),
+    (feeds.response_error_summary, feeds.RESPONSE_ERROR_SUMMARY_SQL),
+    (feeds.response_quarantine, feeds.RESPONSE_QUARANTINE_SQL),
+    (feeds.ingest_counts, feeds.INGEST_COUNTS_SQL),
     (purchases.customer_category_spend, purchases.CUSTOMER_CATEGORY_SPEND_SQL),
     (purchases.purchase_total_mismatch, purchases.PURCHASE_TOTAL_MISMATCH_SQL),
 ]
