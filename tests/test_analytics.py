@@ -10,7 +10,7 @@ import pytest
 
 from bankfeeds.plans import accounts, exports
 from bankfeeds.plans.identity import identity_contact_index
-from tests import reference as ref
+from tests import brute_force as ref
 from tests.conftest import assert_same, data_dir
 
 

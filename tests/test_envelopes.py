@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from bankfeeds.plans import accounts, exports, feeds
-from tests import reference as ref
+from tests import brute_force as ref
 from tests.conftest import assert_same, data_dir
 
 SCALES = ["sf0.001", "odd"]
