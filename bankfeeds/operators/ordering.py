@@ -52,8 +52,9 @@ def value_before(df: DataFrame, group: list[str], order: str, value: str, out: s
                  how: str = "last", chunk: int = DEFAULT_CHUNK) -> DataFrame:
     """For each row, summarise ``value`` over the earlier rows of its group.
 
-    ``how="last"`` gives the nearest earlier non-null value; ``how="max"`` the
-    greatest earlier value.  Null when there is none.
+    ``how="last"`` gives the nearest earlier non-null value; ``how="max"`` and
+    ``how="min"`` the greatest and smallest earlier value (null when there is
+    none); ``how="sum"`` the sum of earlier values (0 when there is none).
     """
     chunked = add_chunk(df, order, chunk)
     inside = Window.partitionBy(*group, "_chunk").orderBy(order).rowsBetween(_UNBOUNDED, -1)
@@ -69,6 +70,18 @@ def value_before(df: DataFrame, group: list[str], order: str, value: str, out: s
         carry = F.max("_summary").over(chunks_before)
         local = F.max(v).over(inside)
         combine = F.greatest
+    elif how == "min":
+        summary = F.min(v)
+        carry = F.min("_summary").over(chunks_before)
+        local = F.min(v).over(inside)
+        combine = F.least
+    elif how == "sum":
+        summary = F.sum(v)
+        carry = F.sum("_summary").over(chunks_before)
+        local = F.sum(v).over(inside)
+
+        def combine(a, b):
+            return F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0))
     else:
         raise ValueError(f"unknown summary {how!r}")
     summaries = (chunked.groupBy(*group, "_chunk").agg(summary.alias("_summary"))

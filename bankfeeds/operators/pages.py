@@ -2,30 +2,37 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bankfeeds.operators.ordering import value_before
+
 PAGE_SIZE = 100
 
 
-def mark_kept_pages(pages: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
+def mark_kept_pages(pages: DataFrame, page_size: int = PAGE_SIZE,
+                    chunk_pages: int = 4096) -> DataFrame:
     """Add ``kept`` to one row per page of each ``(run_id, source_id)`` fetch.
 
     Pages are walked by ascending ``page_offset`` from 0.  A page is kept when
     it is ``ok``, its offset equals the records of the kept pages before it,
     and none of those was short; the walk stops at the first page that fails.
-    Works on page metadata only (one small row per page), never on bodies.
+    Works on page metadata only, and carries the running sums and minima
+    across chunks of ``chunk_pages`` pages, so even a fetch with a very large
+    number of pages is never gathered in one task.
     """
-    fetch = Window.partitionBy("run_id", "source_id").orderBy("page_offset")
-    before = fetch.rowsBetween(Window.unboundedPreceding, -1)
-    upto = fetch.rowsBetween(Window.unboundedPreceding, 0)
-    n = F.coalesce(F.col("n_records"), F.lit(0))
-    step_ok = ((F.col("route") == "ok")
-               & (F.col("page_offset") == F.coalesce(F.sum(n).over(before), F.lit(0)))
-               & F.coalesce(F.min(n).over(before) >= page_size, F.lit(True)))
-    return (pages.withColumn("_step", step_ok.cast("int"))
-            .withColumn("kept", F.min("_step").over(upto) == 1)
-            .drop("_step"))
+    group = ["run_id", "source_id"]
+    width = page_size * chunk_pages
+    meta = pages.withColumn("_n", F.coalesce(F.col("n_records"), F.lit(0)))
+    meta = value_before(meta, group, "page_offset", "_n", "_sum_before", "sum", width)
+    meta = value_before(meta, group, "page_offset", "_n", "_min_before", "min", width)
+    step = ((F.col("route") == "ok") & (F.col("page_offset") == F.col("_sum_before"))
+            & F.coalesce(F.col("_min_before") >= page_size, F.lit(True)))
+    meta = meta.withColumn("_step", step.cast("int"))
+    meta = value_before(meta, group, "page_offset", "_step", "_step_before", "min", width)
+    kept = F.least(F.col("_step"), F.coalesce(F.col("_step_before"), F.lit(1))) == 1
+    return (meta.withColumn("kept", kept)
+            .drop("_n", "_sum_before", "_min_before", "_step", "_step_before"))
 
 
 def fetch_endings(marked: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:

@@ -84,3 +84,25 @@ def test_nest_by_key_law(spark):
         assert pos == sorted(pos) and len(pos) <= 200
     again = nest_by_key(spark, d)
     assert sorted(map(str, again.repartition(3).collect())) == sorted(map(str, nested.collect()))
+
+
+def test_page_walk_across_chunks(spark):
+    from bankfeeds.operators.pages import mark_kept_pages
+    # Fetch sizes from the page-walk rule: (100, 100, 30) keeps 230 records,
+    # (100, 0) 100, (100, 30, 100) 130, (100, failed, 100) 100, (100, missing, 100) 100.
+    fetches = {"a": [(0, "ok", 100), (100, "ok", 100), (200, "ok", 30)],
+               "b": [(0, "ok", 100), (100, "ok", 0)],
+               "c": [(0, "ok", 100), (100, "ok", 30), (200, "ok", 100)],
+               "d": [(0, "ok", 100), (100, "error", None), (200, "ok", 100)],
+               "e": [(0, "ok", 100), (200, "ok", 100)],
+               "f": [(100, "ok", 100)],
+               "long": [(i * 100, "ok", 100) for i in range(50)] + [(5000, "ok", 7), (5100, "ok", 100)]}
+    rows = [("r", s, off, route, n) for s, pages in fetches.items() for off, route, n in pages]
+    df = spark.createDataFrame(rows, "run_id string, source_id string, page_offset long, "
+                                     "route string, n_records long")
+    for chunk in (1, 3, 4096):
+        got = {}
+        for r in mark_kept_pages(df, 100, chunk_pages=chunk).collect():
+            if r.kept:
+                got[r.source_id] = got.get(r.source_id, 0) + (r.n_records or 0)
+        assert got == {"a": 230, "b": 100, "c": 130, "d": 100, "e": 100, "long": 5007}, chunk
