@@ -48,6 +48,46 @@ def rank_in_group(df: DataFrame, group: list[str], order: str,
             .drop("_before"))
 
 
+def _summary_parts(how: str, v, order: str, inside, chunks_before, summary_col: str):
+    """(chunk summary, carry over earlier chunks, value over earlier rows, combine)."""
+    c = F.col(summary_col)
+    if how == "last":
+        return (F.max_by(v, F.when(v.isNotNull(), F.col(order))),
+                F.last(c, ignorenulls=True).over(chunks_before),
+                F.last(v, ignorenulls=True).over(inside), F.coalesce)
+    if how == "max":
+        return F.max(v), F.max(c).over(chunks_before), F.max(v).over(inside), F.greatest
+    if how == "min":
+        return F.min(v), F.min(c).over(chunks_before), F.min(v).over(inside), F.least
+    if how == "sum":
+        def add(a, b):
+            return F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0))
+        return F.sum(v), F.sum(c).over(chunks_before), F.sum(v).over(inside), add
+    raise ValueError(f"unknown summary {how!r}")
+
+
+def values_before(df: DataFrame, group: list[str], order: str,
+                  specs: list[tuple[str, str, str]], chunk: int = DEFAULT_CHUNK) -> DataFrame:
+    """Several ``value_before`` summaries computed in one chunked pass.
+
+    ``specs`` lists ``(value, out, how)`` triples; all share the chunking, the
+    chunk table and its join, so adding a summary adds no shuffle.
+    """
+    chunked = add_chunk(df, order, chunk)
+    inside = Window.partitionBy(*group, "_chunk").orderBy(order).rowsBetween(_UNBOUNDED, -1)
+    chunks_before = Window.partitionBy(*group).orderBy("_chunk").rowsBetween(_UNBOUNDED, -1)
+    parts = [_summary_parts(how, F.col(value), order, inside, chunks_before, f"_s{i}")
+             for i, (value, _, how) in enumerate(specs)]
+    summaries = chunked.groupBy(*group, "_chunk").agg(
+        *[summary.alias(f"_s{i}") for i, (summary, _, _, _) in enumerate(parts)])
+    summaries = summaries.select(*group, "_chunk", *[
+        carry.alias(f"_c{i}") for i, (_, carry, _, _) in enumerate(parts)])
+    joined = chunked.join(summaries, [*group, "_chunk"])
+    outs = [combine(local, F.col(f"_c{i}")).alias(out)
+            for i, ((_, _, local, combine), (_, out, _)) in enumerate(zip(parts, specs))]
+    return joined.select(*df.columns, *outs)
+
+
 def value_before(df: DataFrame, group: list[str], order: str, value: str, out: str,
                  how: str = "last", chunk: int = DEFAULT_CHUNK) -> DataFrame:
     """For each row, summarise ``value`` over the earlier rows of its group.
@@ -56,39 +96,7 @@ def value_before(df: DataFrame, group: list[str], order: str, value: str, out: s
     ``how="min"`` the greatest and smallest earlier value (null when there is
     none); ``how="sum"`` the sum of earlier values (0 when there is none).
     """
-    chunked = add_chunk(df, order, chunk)
-    inside = Window.partitionBy(*group, "_chunk").orderBy(order).rowsBetween(_UNBOUNDED, -1)
-    chunks_before = Window.partitionBy(*group).orderBy("_chunk").rowsBetween(_UNBOUNDED, -1)
-    v = F.col(value)
-    if how == "last":
-        summary = F.max_by(v, F.when(v.isNotNull(), F.col(order)))
-        carry = F.last("_summary", ignorenulls=True).over(chunks_before)
-        local = F.last(v, ignorenulls=True).over(inside)
-        combine = F.coalesce
-    elif how == "max":
-        summary = F.max(v)
-        carry = F.max("_summary").over(chunks_before)
-        local = F.max(v).over(inside)
-        combine = F.greatest
-    elif how == "min":
-        summary = F.min(v)
-        carry = F.min("_summary").over(chunks_before)
-        local = F.min(v).over(inside)
-        combine = F.least
-    elif how == "sum":
-        summary = F.sum(v)
-        carry = F.sum("_summary").over(chunks_before)
-        local = F.sum(v).over(inside)
-
-        def combine(a, b):
-            return F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0))
-    else:
-        raise ValueError(f"unknown summary {how!r}")
-    summaries = (chunked.groupBy(*group, "_chunk").agg(summary.alias("_summary"))
-                 .withColumn("_carry", carry).select(*group, "_chunk", "_carry"))
-    return (chunked.join(summaries, [*group, "_chunk"])
-            .withColumn(out, combine(local, F.col("_carry")))
-            .drop("_chunk", "_carry"))
+    return values_before(df, group, order, [(value, out, how)], chunk)
 
 
 def exclusive_prefix_sum(df: DataFrame, order: list[str], value: str, out: str) -> DataFrame:

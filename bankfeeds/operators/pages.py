@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bankfeeds.operators.ordering import value_before
+from bankfeeds.operators.ordering import value_before, values_before
 
 PAGE_SIZE = 100
 
@@ -24,8 +24,8 @@ def mark_kept_pages(pages: DataFrame, page_size: int = PAGE_SIZE,
     group = ["run_id", "source_id"]
     width = page_size * chunk_pages
     meta = pages.withColumn("_n", F.coalesce(F.col("n_records"), F.lit(0)))
-    meta = value_before(meta, group, "page_offset", "_n", "_sum_before", "sum", width)
-    meta = value_before(meta, group, "page_offset", "_n", "_min_before", "min", width)
+    meta = values_before(meta, group, "page_offset",
+                         [("_n", "_sum_before", "sum"), ("_n", "_min_before", "min")], width)
     step = ((F.col("route") == "ok") & (F.col("page_offset") == F.col("_sum_before"))
             & F.coalesce(F.col("_min_before") >= page_size, F.lit(True)))
     meta = meta.withColumn("_step", step.cast("int"))
