@@ -47,21 +47,22 @@ def spread(df: DataFrame) -> DataFrame:
 def shared_root(spark: SparkSession) -> str:
     """Return the shared working folder of the session.
 
-    Reads ``spark.checkpoint.dir``.  When it is unset and the session runs in
-    local mode, a fresh folder under the system temp directory is created and
-    registered as the checkpoint directory.  On a cluster an unset value is an
-    error, because executor-local folders are not visible to other executors.
+    Reads ``spark.checkpoint.dir`` (or the checkpoint folder already set on
+    the SparkContext).  When neither is set and the session runs in local
+    mode, a fresh folder under the system temp directory is registered as the
+    checkpoint folder; session settings are never changed.  On a cluster an
+    unset value is an error, because executor-local folders are not visible
+    to other executors.
     """
-    root = spark.conf.get(CHECKPOINT_CONF, None)
+    sc = spark.sparkContext
+    root = spark.conf.get(CHECKPOINT_CONF, None) or sc.getCheckpointDir()
     if not root:
-        master = spark.sparkContext.master or ""
-        if not master.startswith("local"):
-            raise ValueError(
-                f"{CHECKPOINT_CONF} must name a shared folder on a cluster")
+        if not (sc.master or "").startswith("local"):
+            raise ValueError(f"{CHECKPOINT_CONF} must name a shared folder on a cluster")
         root = tempfile.mkdtemp(prefix="bankfeeds-")
-        spark.conf.set(CHECKPOINT_CONF, root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(os.path.join(root, "rdd-checkpoints"))
+        sc.setCheckpointDir(os.path.join(root, "rdd-checkpoints"))
+    elif sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(os.path.join(root, "rdd-checkpoints"))
     return root
 
 
