@@ -60,8 +60,9 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         summed = hashed.withColumn("digest", digest)
         likely = summed.join(heads, keys, "left_semi")
         single = summed.join(heads, keys, "left_anti")
-    groups = likely.groupBy("digest").agg(
-        F.max("id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
+    # Saved, so that the join below reads plain rows on both sides and can be split where a group is large.
+    groups, _ = broadcast_if_small(save(likely.groupBy("digest").agg(
+        F.max("id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))))
     # One combined key: partitioned by digest alone, a large group would be one task.
     same = F.concat("digest", F.coalesce(F.col("id").cast("string"), F.lit("")))
     copy = F.row_number().over(Window.partitionBy(same).orderBy("size"))
