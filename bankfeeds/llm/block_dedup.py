@@ -16,7 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from bankfeeds.llm.kernels import blocks, byte_values, span_hashes, windows, word_spans
-from bankfeeds.llm.repeats import CANDIDATE_BITS, REFERENCE, join_found, keyed, positions, repeated_positions, save
+from bankfeeds.llm.repeats import CANDIDATE_BITS, REFERENCE, join_found, keyed, positions, repeated_positions
+from bankfeeds.llm.tables import save
 
 
 def _word_hashes(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:

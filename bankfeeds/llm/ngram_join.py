@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bankfeeds.llm.kernels import LOWER, blocks, byte_values, mix, span_hashes, windows, word_spans
-from bankfeeds.llm.repeats import keyed, repeated_positions
+from bankfeeds.llm.repeats import keyed, positions, repeated_positions
 from bankfeeds.llm.tables import broadcast_if_small, save
 from bankfeeds.operators.graph import connected_components
 
@@ -184,7 +184,7 @@ def _classes(docs: DataFrame, n: int, percent: int, id_col: str, text_col: str)
 
     def lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            grams = [np.frombuffer(p.as_py(), np.int64)[np.unique(np.frombuffer(b"".join(f.as_py()), "<u4"))]
+            grams = [np.frombuffer(p.as_py(), np.int64)[np.unique(positions(f.as_py()))]
                      for p, f in zip(batch.column("prefix"), batch.column("found"), strict=True)]
             take = pa.array(np.repeat(np.arange(len(grams)), [len(g) for g in grams]), pa.int64())
             yield pa.RecordBatch.from_arrays(

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bankfeeds.llm.tables import broadcast_if_small, save
+from bankfeeds.llm.tables import broadcast_if_small
 
 #: Positions packed at once.
 CHUNK = 1_000_000
@@ -71,8 +71,8 @@ def _rows(hashes: np.ndarray, marks: np.ndarray, positions: np.ndarray, document
                                       ["bucket", "hashes", "marks", "positions", "owners", "documents"])
 
 
-def _repeated(group: pd.DataFrame, need_reference: bool) -> pd.DataFrame:
-    """Positions in one bucket whose hash occurs again, by document."""
+def _repeated(group: pd.DataFrame, need_reference: bool, shards: int) -> pd.DataFrame:
+    """Positions in one bucket whose hash occurs again, packed into one row per shard of documents."""
     hashes = np.concatenate([np.cumsum(unpack(x, np.uint64), dtype=np.uint64) for x in group["hashes"]])
     marks = np.concatenate([np.frombuffer(x, np.uint8) for x in group["marks"]])
     positions = np.concatenate([unpack(x, np.uint32) for x in group["positions"]])
@@ -90,16 +90,29 @@ def _repeated(group: pd.DataFrame, need_reference: bool) -> pd.DataFrame:
             hit &= np.bitwise_or.reduceat(marks[order], begin) & REFERENCE > 0
         found[order] |= np.repeat(hit, size)
     at = np.flatnonzero(found)
-    at = at[np.lexsort((positions[at], documents[at]))]
-    owner = documents[at]
-    begin = np.flatnonzero(np.append(True, owner[1:] != owner[:-1])) if len(at) else at
-    parts = np.split(positions[at], begin[1:]) if len(at) else []
-    return pd.DataFrame({"key": owner[begin], "found": [p.astype("<u4").tobytes() for p in parts]})
+    shard = ((documents[at].astype(np.uint64) >> np.uint64(5)) % np.uint64(shards)).astype(np.int32)
+    at = at[np.lexsort((documents[at], shard))]
+    shard = np.sort(shard)
+    begin = np.flatnonzero(np.append(True, shard[1:] != shard[:-1])) if len(at) else at
+    ends = np.append(begin[1:], len(at))
+    return pd.DataFrame({
+        "shard": shard[begin], "documents": [pack(np.diff(documents[at[a:b]], prepend=0)) for a, b in zip(begin, ends, strict=False)],
+        "positions": [pack(positions[at[a:b]]) for a, b in zip(begin, ends, strict=False)]})
+
+
+def _gather(group: pd.DataFrame) -> pd.DataFrame:
+    """The positions found in each document of a shard."""
+    documents = np.concatenate([np.cumsum(unpack(d, np.int64)) for d in group["documents"]])
+    positions = np.concatenate([unpack(p, np.uint32) for p in group["positions"]])
+    order = np.lexsort((positions, documents))
+    documents, positions = documents[order], positions[order]
+    begin = np.flatnonzero(np.append(True, documents[1:] != documents[:-1]))
+    return pd.DataFrame({"key": documents[begin], "found": [p.astype("<u4").tobytes() for p in np.split(positions, begin[1:])]})
 
 
 def repeated_positions(rows: DataFrame, hash_batch: Callable[[pa.RecordBatch], Iterator[Hashes]],
                        need_reference: bool = False) -> DataFrame:
-    """``key, found``: positions (arrays of 32-bit integers) whose hash occurs at another position too.
+    """``key, found``: positions (an array of little-endian 32-bit integers) whose hash occurs at another position too.
 
     ``hash_batch`` gives hashes, marks, positions and document keys for the
     rows of a batch.  With ``need_reference`` a hash counts only if one of its
@@ -121,10 +134,11 @@ def repeated_positions(rows: DataFrame, hash_batch: Callable[[pa.RecordBatch], I
             yield _rows(*map(np.concatenate, zip(*held, strict=True)), buckets)
 
     def repeated(group: pd.DataFrame) -> pd.DataFrame:
-        return _repeated(group, need_reference)
+        return _repeated(group, need_reference, buckets)
 
-    found = rows.mapInArrow(packed, PACKED).groupBy("bucket").applyInPandas(repeated, "key long, found binary")
-    return found.groupBy("key").agg(F.collect_list("found").alias("found"))
+    found = rows.mapInArrow(packed, PACKED).groupBy("bucket").applyInPandas(
+        repeated, "shard int, documents binary, positions binary")
+    return found.groupBy("shard").applyInPandas(_gather, "key long, found binary")
 
 
 def keyed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -146,8 +160,5 @@ def join_found(rows: DataFrame, found: DataFrame, others: bool = True) -> DataFr
     return hit.unionByName(rows.join(keys, "key", "left_anti"), allowMissingColumns=True) if others else hit
 
 
-def positions(parts: list[bytes] | None) -> np.ndarray:
-    return np.frombuffer(b"".join(parts or []), dtype="<u4").astype(np.int64)
-
-
-__all__ = ["CANDIDATE_BITS", "REFERENCE", "join_found", "keyed", "pack", "positions", "repeated_positions", "save", "unpack"]
+def positions(found: bytes | None) -> np.ndarray:
+    return np.frombuffer(found or b"", dtype="<u4").astype(np.int64)

@@ -22,7 +22,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bankfeeds.llm.kernels import blocks, byte_values, span_hashes
-from bankfeeds.llm.repeats import join_found, keyed, positions, repeated_positions, save
+from bankfeeds.llm.repeats import join_found, keyed, positions, repeated_positions
+from bankfeeds.llm.tables import broadcast_if_small, save
 
 
 def sampled_suffixes(data: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.ndarray, ...]:
@@ -112,10 +113,12 @@ def remove_repeated_bytes(docs: DataFrame, width: int = 400, batches: int = 4, i
     for k in range(batches):
         index.add(suffixes.filter(F.pmod(F.xxhash64("key"), F.lit(batches)) == k))
     # Runs whose covered bytes repeat as a whole are settled; of each, one stands for all in what follows.
-    near = save(suffixes.join(index.repeated(), "head", "left_semi"))
+    heads, _ = broadcast_if_small(save(index.repeated()))
+    near = save(suffixes.join(heads, "head", "left_semi"))
     contents = save(near.groupBy("head", "content").agg(
         F.count(F.lit(1)).alias("times"), F.min(F.struct("key", "start", "size")).alias("one")))
-    settled = near.join(contents.filter("times > 1").select("head", "content"), ["head", "content"], "left_semi")
+    whole, _ = broadcast_if_small(save(contents.filter("times > 1").select("head", "content")))
+    settled = near.join(whole, ["head", "content"], "left_semi")
     several = contents.groupBy("head").count().filter("count > 1").select("head")
     unsettled = contents.join(several, "head", "left_semi").select("one.*")
 
