@@ -28,9 +28,9 @@ from pyspark.sql import functions as F
 #: Pieces of text that are encoded separately: contractions, words, numbers, other signs, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Entries a cache may hold before it is emptied; bounds a worker's memory, never the result.
-CACHE_ENTRIES = 400_000
+CACHE_ENTRIES = 250_000
 #: States the transducer may hold before it starts anew.
-STATES = 250_000
+STATES = 120_000
 #: A space before anything but white space always starts a new piece, so texts can be cut there.
 BEFORE_WORD = re.compile(r" (?=\S)")
 #: Tokens decoded at once.
@@ -191,29 +191,36 @@ def read_ranks(content: bytes) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, content.splitlines())}
 
 
-class Codec:
-    """Encode texts to little-endian 32-bit ids and decode them."""
+class Encoder:
+    """Encode texts to little-endian 32-bit ids."""
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
-        self.ranks = ranks
-        self.tokens = {rank: token for token, rank in ranks.items()}
+        self.packed = {token: rank.to_bytes(4, "little") for token, rank in ranks.items()}
         self.transducer = Transducer(Merges(ranks, lambda a, b: ranks.get(a + b)))
         self.split = regex.compile(pattern).findall
-        self.pieces = Cache(self._piece)
         self.words = Cache(lambda word: self._pieces(" " + word))
 
-    def _piece(self, piece: str) -> bytes:
-        data = piece.encode()
-        tokens = [data] if data in self.ranks else self.transducer.encode(data)
-        return np.array([self.ranks[t] for t in tokens], dtype="<u4").tobytes()
-
     def _pieces(self, text: str) -> bytes:
-        return b"".join(map(self.pieces.__getitem__, self.split(text)))
+        out, packed = [], self.packed
+        for piece in self.split(text):
+            data = piece.encode()
+            if data in packed:
+                out.append(packed[data])
+            else:
+                out += map(packed.__getitem__, self.transducer.encode(data))
+        return b"".join(out)
 
     def encode(self, text: str) -> bytes:
         first, *words = BEFORE_WORD.split(text)
         return self._pieces(first) + b"".join(map(self.words.__getitem__, words))
 
+
+class Decoder:
+    """Decode ids to text, whole or as they come."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        self.tokens = {rank: token for token, rank in ranks.items()}
+
     def decode_stream(self, ids: Iterable[int]) -> Iterator[str]:
         """Text as it becomes known: bytes of an unfinished character wait for the next token.
 
@@ -235,11 +242,17 @@ class Codec:
         return "".join(out) + characters.decode(b"", final=True)
 
 
-@lru_cache(maxsize=2)
-def codec(content: bytes) -> Codec:
-    """One codec for each rank file and worker process."""
+@lru_cache(maxsize=1)
+def encoder(content: bytes) -> Encoder:
+    """One encoder for each rank file and worker process."""
     rare_collection()
-    return Codec(read_ranks(content))
+    return Encoder(read_ranks(content))
+
+
+@lru_cache(maxsize=1)
+def decoder(content: bytes) -> Decoder:
+    """One decoder for each rank file and worker process."""
+    return Decoder(read_ranks(content))
 
 
 def encode_documents(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -254,7 +267,7 @@ def encode_documents(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", t
         content = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = codec(content.value)
+        own = encoder(content.value)
         for batch in batches:
             packed = [own.encode(text.as_py() or "") for text in batch.column(1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(packed, pa.binary())], ["doc_id", "tokens"])
@@ -269,7 +282,7 @@ def decode_documents(encoded: DataFrame, ranks_path: str) -> DataFrame:
         content = encoded.sparkSession.sparkContext.broadcast(file.read())
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = codec(content.value)
+        own = decoder(content.value)
         for batch in batches:
             texts = [own.decode(tokens.as_py() or b"") for tokens in batch.column(1)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())],
