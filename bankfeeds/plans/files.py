@@ -17,6 +17,6 @@ def write_table_csv_job(spark: SparkSession, tables_dir: str, columns: list[str]
     out = work_path(spark, "write_table_csv")
     if not write_table_csv(lines, out, cols, skip_empty):
         return spark.createDataFrame([], lines.select(*cols).schema)
-    schema = ", ".join(f for f in STATEMENT_LINES.split(", ")
-                       if f.split(" ")[0] in cols)
+    types = dict(f.split(" ", 1) for f in STATEMENT_LINES.split(", "))
+    schema = ", ".join(f"{c} {types[c]}" for c in cols)
     return read_table_csv(spark, out, schema)

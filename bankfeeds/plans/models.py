@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IDF, IndexToString, RegexTokenizer, StringIndexer
+from pyspark.ml.feature import (
+    HashingTF, IDF, IndexToString, RegexTokenizer, StringIndexer, StringIndexerModel)
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,7 +34,7 @@ def category_pipeline(smoothing: float = 0.5) -> Pipeline:
                        minTokenLength=2),
         HashingTF(inputCol="words", outputCol="tf", numFeatures=1 << 18),
         IDF(inputCol="tf", outputCol="features"),
-        StringIndexer(inputCol="label", outputCol="label_idx", handleInvalid="skip"),
+        StringIndexer(inputCol="label", outputCol="label_idx"),
         NaiveBayes(featuresCol="features", labelCol="label_idx", smoothing=smoothing,
                    modelType="multinomial"),
     ])
@@ -50,7 +51,9 @@ def transaction_category_model(spark: SparkSession, tables_dir: str) -> DataFram
     held = F.col("transaction_id").rlike(r"[0-9]$")
     model = category_pipeline().fit(data.filter(~held))
     labels = model.stages[3].labels
-    scored = model.transform(data.filter(held))
+    # Only training needs label numbers; held-out rows may have labels never seen there.
+    scoring = PipelineModel([stage for stage in model.stages if not isinstance(stage, StringIndexerModel)])
+    scored = scoring.transform(data.filter(held))
     decode = IndexToString(inputCol="prediction", outputCol="predicted", labels=labels)
     return decode.transform(scored).select(
         "institution_id", "transaction_id", "predicted",

@@ -49,6 +49,17 @@ def _parsed(kind: str) -> Column:
     return F.from_json(F.col("body"), BODY_SCHEMAS[kind][1])
 
 
+def is_object(body: Column) -> Column:
+    """Whether a text is one complete JSON object, with nothing before or after it.
+
+    Fields are not looked at: an unreadable value inside costs that value, not
+    the body.  Null for a null body.
+    """
+    parts = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<string>")
+    found = (F.size(parts) == 1) & F.ltrim(F.element_at(parts, 1)).startswith("{")
+    return F.when(body.isNotNull(), F.coalesce(found, F.lit(False)))
+
+
 def _record_count(parsed: Column, field: str) -> Column:
     arr = parsed[field]
     return F.when(arr.isNull(), F.lit(0)).otherwise(F.size(arr)).cast("bigint")
@@ -66,15 +77,14 @@ def with_route(envelopes: DataFrame) -> DataFrame:
     kinds = list(BODY_SCHEMAS)
     parsed = envelopes.select(
         "*", *[F.when(F.col("kind") == k, _parsed(k)).alias(f"_p{i}") for i, k in enumerate(kinds)])
-    corrupt_parts, count_parts = [], []
+    count_parts = []
     for i, k in enumerate(kinds):
         p = F.col(f"_p{i}")
         is_kind = F.col("kind") == k
-        corrupt_parts.append(F.when(is_kind, p.isNull() | p["_corrupt_record"].isNotNull()))
-        count_parts.append(F.when(is_kind & p.isNotNull() & p["_corrupt_record"].isNull(),
+        count_parts.append(F.when(is_kind & is_object(F.col("body")),
                                   _record_count(p, BODY_SCHEMAS[k][0])))
-    corrupt = F.col("body").isNotNull() & F.coalesce(*corrupt_parts, F.lit(False))
-    known = F.col("kind").isin(kinds)
+    known = F.coalesce(F.col("kind").isin(kinds), F.lit(False))
+    corrupt = known & F.coalesce(~is_object(F.col("body")), F.lit(False))
     route = (F.when((F.col("kind") == "plaid_auth")
                     & (F.col("error_code") == "PRODUCT_NOT_SUPPORTED"), "unsupported")
              .when(F.col("error_code").isNotNull() | F.col("body").isNull() | F.col("corrupt")
@@ -116,10 +126,8 @@ def usable_records(envelopes: DataFrame, kind: str, *, institutions: DataFrame |
     if institutions is not None:
         env = select_sources(env, institutions)
     parsed = env.withColumn("_p", _parsed(kind))
-    good = (F.col("error_code").isNull() & F.col("body").isNotNull() & F.col("_p").isNotNull()
-            & F.col("_p._corrupt_record").isNull())
-    corrupt = (F.col("body").isNotNull()
-               & (F.col("_p").isNull() | F.col("_p._corrupt_record").isNotNull()))
+    good = F.col("error_code").isNull() & is_object(F.col("body"))
+    corrupt = ~is_object(F.col("body"))
     rejected = parsed.filter(corrupt).drop("_p")
     records = (parsed.filter(good)
                .select("run_id", "source_id", "kind", "page_offset", "fetched_at",
@@ -165,8 +173,7 @@ def parse_kind(envelopes: DataFrame, kind: str, *, institutions: DataFrame | Non
     if institutions is not None:
         env = select_sources(env, institutions)
     parsed = env.withColumn("_p", _parsed(kind))
-    corrupt = (F.col("body").isNotNull()
-               & (F.col("_p").isNull() | F.col("_p._corrupt_record").isNotNull()))
+    corrupt = F.coalesce(~is_object(F.col("body")), F.lit(False))
     staged = parsed.select(*ENVELOPE_KEY, "fetched_at", "error_code", "_p",
                            corrupt.alias("corrupt"), F.col("body").isNull().alias("no_body"),
                            F.when(corrupt, F.col("body")).alias("corrupt_body"))

@@ -224,3 +224,33 @@ def test_parse_kind_views(spark, tables):
         assert_same(parsed.pages, pages, ["run_id", "source_id", "page_offset", "route", "n_records"])
         count = sum(len(ref.records(e)) for e in mine if ref.route(e)[0] == "ok")
         assert parsed.records.count() == count
+
+
+def test_body_check_costs_one_value_not_the_body(spark):
+    """Made-up bodies: a wrong number, text after the object, a cut object, two objects."""
+    import datetime
+
+    from bankfeeds.sources.responses import parse_kind, usable_records, with_route
+
+    good = '{"accounts": [{"account_id": "a", "name": "One"}, {"account_id": "b", "name": "Two"}]}'
+    bodies = {
+        "good": good,
+        "bad number": good.replace('"name": "One"', '"name": "One", "balances": {"current": "n/a"}'),
+        "stray text": good + " trailing",
+        "cut": good[:-5],
+        "two": good + "," + good,
+        "none": None,
+    }
+    at = datetime.datetime(2024, 1, 1)
+    rows = [(run, "s", "plaid_accounts", 0, None, body, at) for run, body in bodies.items()]
+    envelopes = spark.createDataFrame(
+        rows, "run_id string, source_id string, kind string, page_offset long, error_code string, body string, "
+              "fetched_at timestamp")
+    corrupt = {r.run_id: r.corrupt for r in with_route(envelopes).collect()}
+    assert corrupt == {"good": False, "bad number": False, "stray text": True, "cut": True, "two": True, "none": False}
+    records, rejected = usable_records(envelopes, "plaid_accounts")
+    expected = {("good", "a"), ("good", "b"), ("bad number", "a"), ("bad number", "b")}
+    assert {(r.run_id, r.rec.account_id) for r in records.collect()} == expected
+    assert {r.run_id for r in rejected.collect()} == {"stray text", "cut", "two"}
+    parsed = parse_kind(envelopes, "plaid_accounts")
+    assert {(r.run_id, r.rec.account_id) for r in parsed.records.collect()} == expected

@@ -145,3 +145,27 @@ def test_union_feeds_tags_rows(spark):
     b = spark.createDataFrame([(2, "t2")], "v long, id string")
     got = sorted((r.institution_id, r.id, r.v) for r in union_feeds({"ins_a": a, "ins_b": b}).collect())
     assert got == [("ins_a", "t1", 1), ("ins_a", "t1", 1), ("ins_b", "t2", 2)]
+
+
+def test_wide_header_is_rejected_with_a_reason(spark, tmp_path):
+    from bankfeeds.sources.statement_files import read_statements
+
+    (tmp_path / "wide.csv").write_text("," * 15 + "description1,debit_amount,balance\n" + "," * 15 + "rent,5,7\n")
+    (tmp_path / "narrow.csv").write_text("description1,debit_amount\nrent,5\n")
+    manifest = spark.createDataFrame([("w", "wide.csv"), ("n", "narrow.csv")], "statement_id string, file_name string")
+    lines, rejected = read_statements(spark, str(tmp_path), manifest)
+    assert [(r.statement_id, r.description1, r.debit_amount) for r in lines.collect()] == [("n", "rent", "5")]
+    assert [(r.statement_id, r.reason) for r in rejected.collect()] == [("w", "18 columns")]
+
+
+def test_csv_columns_keep_their_names_in_any_order(spark):
+    from tests.conftest import data_dir
+
+    from bankfeeds.plans.files import write_table_csv_job
+    from bankfeeds.runtime import load_table
+
+    columns = ["balance", "statement_id", "row_pos"]
+    tables = data_dir("sf0.001")
+    back = write_table_csv_job(spark, tables, columns=columns)
+    assert back.columns == columns
+    assert back.exceptAll(load_table(spark, tables, "statement_lines").select(*columns)).isEmpty()
