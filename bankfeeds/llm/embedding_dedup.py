@@ -16,8 +16,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bankfeeds.llm.components import components, smallest_reachable
 from bankfeeds.llm.tables import save
-from bankfeeds.operators.graph import connected_components
 
 #: Vectors per cell that are aimed at, and the most pivots in all; with more vectors, cells grow.
 CELL_ROWS = 2000
@@ -90,20 +90,6 @@ def close_pairs(a: Node, b: Node, left: np.ndarray, right: np.ndarray, least: fl
     return out
 
 
-def _spanning(a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:
-    """Smallest row number reachable from each row over the pairs."""
-    label = np.arange(n)
-    while True:
-        low = np.minimum(label[a], label[b])
-        new = label.copy()
-        np.minimum.at(new, a, low)
-        np.minimum.at(new, b, low)
-        new = new[new]
-        if (new == label).all():
-            return label
-        label = new
-
-
 def _links(group: pd.DataFrame, least: float) -> pd.DataFrame:
     """For each vector of a pair of cells: links to the other cell's vectors, and a vector it is connected with."""
     same = group["left"].iloc[0] == group["right"].iloc[0]
@@ -126,7 +112,7 @@ def _links(group: pd.DataFrame, least: float) -> pd.DataFrame:
             np.add.at(counts, a, copies[b])
             if not same:
                 np.add.at(counts, b, copies[a])
-            label = _spanning(a, b, len(group))
+            label = smallest_reachable(a, b, len(group))
     return pd.DataFrame({"id": ids, "links": counts, "to": ids[label]})[(counts > 0)]
 
 
@@ -191,7 +177,7 @@ def near_duplicates(vectors: DataFrame, least: float = 0.98, id_col: str = "vec_
     else:
         found = spark.createDataFrame([], "id long, links long, to long")
     edges = found.select(F.col("id").alias("src"), F.col("to").alias("dst"))
-    parts = connected_components(found.select(F.col("id").alias("node")), edges)
+    parts = components(edges)
     counts = found.groupBy("id").agg(F.sum("links").alias("links"))
     classes = save(unique.select("label", "same", "id", "copies").join(counts, "id", "left")
                    .join(parts.withColumnRenamed("node", "id"), "id", "left")

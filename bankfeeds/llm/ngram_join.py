@@ -22,10 +22,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bankfeeds.llm.components import components
 from bankfeeds.llm.kernels import LOWER, blocks, byte_values, mix, span_hashes, windows, word_spans
 from bankfeeds.llm.repeats import keyed, positions, repeated_positions
 from bankfeeds.llm.tables import broadcast_if_small, save
-from bankfeeds.operators.graph import connected_components
 
 #: Share of a task's documents from which an n-gram counts as frequent, and how many such n-grams are kept.
 #: Both change only the order of n-grams, never the result.
@@ -231,11 +231,10 @@ def _classes(docs: DataFrame, n: int, percent: int, id_col: str, text_col: str)
         return save(both.select("a", "b", "text_a", "text_b").mapInArrow(compare, "src long, dst long"))
 
     links = verified(candidates(met.withColumn("label", F.col("id")), nearest=True))
-    linked = links.select(F.col("src").alias("node"))
-    parts = save(connected_components(linked, links).select(F.col("node").alias("id"), F.col("component").alias("label")))
+    parts = components(links).select(F.col("node").alias("id"), F.col("component").alias("label"))
     labelled = met.join(parts, "id", "left").withColumn("label", F.coalesce("label", "id"))
     links = links.union(verified(candidates(labelled, nearest=False)))
-    parts = connected_components(links.select(F.col("src").alias("node")), links)
+    parts = components(links)
     named = (groups.join(parts.withColumnRenamed("node", "id"), "id")
              .groupBy("component").agg(F.min("doc_id").alias("linked_id")).join(parts, "component")
              .select(F.col("node").alias("id"), "linked_id"))

@@ -55,11 +55,11 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def fit_linear(rows: list[np.ndarray], earlier: np.ndarray, labels: np.ndarray, penalty: float = 1e-4,
+def fit_linear(rows: list[np.ndarray], earlier: np.ndarray, labels: np.ndarray, penalty: float = 0.8,
                rounds: int = 80) -> Linear:
     """Logistic regression with an L1 penalty, by accelerated proximal gradient steps.
 
-    The penalty leaves most words without weight, so long texts don't add up noise.
+    The penalty, shared by all rows, leaves most words without weight, so long texts don't add up noise.
     """
     count = np.bincount(np.concatenate(rows), minlength=CELLS) if rows else np.zeros(CELLS, int)
     used = np.flatnonzero((count >= 4) & (count <= len(rows) // 4))
@@ -74,7 +74,7 @@ def fit_linear(rows: list[np.ndarray], earlier: np.ndarray, labels: np.ndarray,
     w[-1] = shown[-1] = np.log(prior / (1 - prior))
     # Steps for each column by its frequency: rare words move as fast as common ones.
     step = np.concatenate((n / (0.25 * np.maximum(count[used], 1)), np.full(extra, 0.2), [1.0])) / 12
-    shrink = np.concatenate((np.full(width, penalty), np.zeros(extra + 1)))
+    shrink = np.concatenate((np.full(width, penalty / n), np.zeros(extra + 1)))
     for _ in range(rounds):
         z = np.bincount(owner, shown[cols], minlength=len(rows)) + earlier @ shown[width:-1] + shown[-1]
         error = _sigmoid(z) - labels
