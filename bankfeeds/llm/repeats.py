@@ -118,7 +118,9 @@ def repeated_positions(rows: DataFrame, hash_batch: Callable[[pa.RecordBatch], I
     rows of a batch.  With ``need_reference`` a hash counts only if one of its
     positions is marked as a reference, unless it repeats within one chunk.
     """
-    buckets = 2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # What is found is far less than what is compared, so its shards can be fewer.
+    buckets, shards = 2 * partitions, max(1, partitions // 2)
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[Hashes] = []
@@ -134,7 +136,7 @@ def repeated_positions(rows: DataFrame, hash_batch: Callable[[pa.RecordBatch], I
             yield _rows(*map(np.concatenate, zip(*held, strict=True)), buckets)
 
     def repeated(group: pd.DataFrame) -> pd.DataFrame:
-        return _repeated(group, need_reference, buckets)
+        return _repeated(group, need_reference, shards)
 
     found = rows.mapInArrow(packed, PACKED).groupBy("bucket").applyInPandas(
         repeated, "shard int, documents binary, positions binary")
