@@ -29,8 +29,10 @@ from pyspark.sql import functions as F
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Entries a cache may hold before it is emptied; bounds a worker's memory, never the result.
 CACHE_ENTRIES = 250_000
-#: States the transducer may hold before it starts anew.
-STATES = 120_000
+#: States the transducer keeps; further ones are worked out when needed and forgotten.
+STATES = 150_000
+#: Forgotten states after which the transducer starts anew, as the texts have changed.
+FORGOTTEN = 10 * STATES
 #: A space before anything but white space always starts a new piece, so texts can be cut there.
 BEFORE_WORD = re.compile(r" (?=\S)")
 #: Tokens decoded at once.
@@ -62,7 +64,6 @@ class Merges:
     def __init__(self, ids: dict[bytes, int], rank: Callable[[bytes, bytes], int | None]):
         self.ids, self.rank = ids, rank
         self.longest = max(map(len, ids))
-        self.beginnings = {token[:n] for token in ids for n in range(1, len(token))}
         self.fits = Cache(self._fits)
         self.formed = Cache(lambda token: token in ids and self.merge(token) == [token])
         self.halves = Cache(self._halves)
@@ -124,61 +125,107 @@ class Merges:
 
 
 class Transducer:
-    """Encode pieces byte by byte; states are made on demand."""
+    """Encode pieces byte by byte; states are made on demand.
+
+    A state also has the places where a token over coming bytes may start, each
+    with its node in a trie of all tokens, so a step looks at these alone.
+    """
 
     def __init__(self, merges: Merges):
         self.merges = merges
+        #: Trie: node * 256 + byte to the next node; for each node its token, if any, and whether longer ones follow.
+        self.next_node: dict[int, int] = {}
+        self.token: list[bytes | None] = [None]
+        self.grows = [False]
+        for token in merges.ids:
+            node = 0
+            for byte in token:
+                self.grows[node] = True
+                edge = node << 8 | byte
+                node = self.next_node.setdefault(edge, len(self.token))
+                if node == len(self.token):
+                    self.token.append(None)
+                    self.grows.append(False)
+            self.token[node] = token
         self.reset()
 
     def reset(self) -> None:
-        self.states: dict[tuple, tuple] = {}
-        self.start = self._state(None, b"", (), (1,))
-
-    def _state(self, before: bytes | None, pending: bytes, lasts: tuple, cuts: tuple) -> tuple:
+        #: The first state is the latest one that isn't kept, the second the start.
+        self.states: list[tuple] = [()]
+        self.forgotten = 0
+        self.numbers: dict[tuple[bytes | None, bytes], int] = {}
+        #: State * 256 + byte to the tokens settled and the next state * 256.
+        self.moves: dict[int, tuple[tuple[bytes, ...], int]] = {}
+        self._state(None, b"", (), (1,), ())
+
+    def _state(self, before: bytes | None, pending: bytes, lasts: tuple, cuts: tuple, open_starts: tuple) -> int:
         """``cuts`` has, for each prefix of the pending bytes, the bits of its encoding's token borders."""
-        key = (before, pending)
-        state = self.states.get(key)
-        if state is None:
-            state = self.states[key] = (before, pending, lasts, cuts, {})
-        return state
-
-    def _step(self, state: tuple, byte: int) -> tuple[tuple[bytes, ...], tuple]:
-        before, pending, lasts, cuts, _ = state
-        data = pending + bytes((byte,))
-        n = len(data)
-        token = self.merges.last_token(data, lasts, before)
-        lasts += (token,)
-        cuts += (cuts[n - len(token)] | 1 << n,)
-        settled, beginnings = cuts[n], self.merges.beginnings
-        for end in range(n):  # each place at which a token over coming bytes may start
-            if data[end:] in beginnings:
-                settled &= cuts[end]
-        done = settled.bit_length() - 1
+        number = self.numbers.get((before, pending))
+        if number is not None:
+            return number << 8
+        state = (before, pending, lasts, cuts, open_starts)
+        if len(self.states) > STATES:
+            self.states[0] = state
+            self.forgotten += 1
+            return 0
+        self.numbers[before, pending] = len(self.states)
+        self.states.append(state)
+        return len(self.states) - 1 << 8
+
+    def _step(self, state: int, byte: int) -> tuple[tuple[bytes, ...], int]:
+        before, pending, lasts, cuts, open_starts = self.states[state >> 8]
+        merges, next_node, n = self.merges, self.next_node, len(pending)
+        last, settled, still_open = None, -1, []
+        for start, node in (*open_starts, (n, 0)):
+            node = next_node.get(node << 8 | byte)
+            if node is None:
+                continue
+            token = self.token[node]
+            if token is not None and last is None:
+                left = lasts[start - 1] if start else before
+                if (left is None or merges.fits[left, token]) and merges.formed[token]:
+                    last = token
+            if self.grows[node]:
+                still_open.append((start, node))
+                settled &= cuts[start]
+        if last is None:
+            raise ValueError(f"no token ends {pending + bytes((byte,))!r}")
+        n += 1
+        pending += bytes((byte,))
+        lasts += (last,)
+        cuts += (cuts[n - len(last)] | 1 << n,)
+        done = (settled & cuts[n]).bit_length() - 1
         if not done:
-            return (), self._state(before, data, lasts, cuts)
-        tokens, end = [], done
+            return (), self._state(before, pending, lasts, cuts, tuple(still_open))
+        tokens = self._path(lasts, done)
+        return tokens, self._state(tokens[-1], pending[done:], lasts[done:], tuple([c >> done for c in cuts[done:]]),
+                                   tuple([(start - done, node) for start, node in still_open]))
+
+    @staticmethod
+    def _path(lasts: tuple, end: int) -> tuple[bytes, ...]:
+        """The tokens of the first ``end`` pending bytes."""
+        tokens = []
         while end:
             tokens.append(lasts[end - 1])
-            end -= len(lasts[end - 1])
-        tokens.reverse()
-        return tuple(tokens), self._state(tokens[-1], data[done:], lasts[done:], tuple(c >> done for c in cuts[done:]))
+            end -= len(tokens[-1])
+        return tuple(tokens[::-1])
 
     def encode(self, piece: bytes) -> list[bytes]:
-        if len(self.states) > STATES:
+        if self.forgotten > FORGOTTEN:
             self.reset()
-        state, out = self.start, []
+        state, out, moves = 1 << 8, [], self.moves
         for byte in piece:
-            moves = state[4]
-            if byte not in moves:
-                moves[byte] = self._step(state, byte)
-            tokens, state = moves[byte]
+            move = moves.get(state | byte)
+            if move is None:
+                move = self._step(state, byte)
+                if state and move[1]:
+                    moves[state | byte] = move
+            tokens, state = move
             if tokens:
-                out.extend(tokens)
-        rest, end = [], len(state[1])
-        while end:
-            rest.append(state[2][end - 1])
-            end -= len(rest[-1])
-        return out + rest[::-1]
+                out += tokens
+        lasts = self.states[state >> 8][2]
+        out += self._path(lasts, len(lasts))
+        return out
 
 
 def rare_collection() -> None:
