@@ -1,42 +1,55 @@
-"""Spending insights over the cross-provider transaction table.
+"""Insights into the accounts an app user linked: bills, unusual spending, transfers, net worth.
 
-Recurring payments, unusual spending and transfers between one owner's own
-accounts.  These have no single right answer; each job documents its rule.
+The jobs read ``linked_accounts`` and ``account_transactions`` (spending is
+positive there).  Except for net worth, these questions have no single right
+answer; each job documents its rule.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bankfeeds.functions.text import fold_key
-from bankfeeds.plans.accounts import unified
-from bankfeeds.plans.feeds import envelopes, institutions
-from bankfeeds.plans.identity import owner_entity_resolution
-from bankfeeds.runtime import cut_lineage
+from bankfeeds.runtime import cut_lineage, load_table
 
 # Recognised payment cycles: (name, shortest gap, longest gap) in days.
 PERIODS = [("weekly", 6, 8), ("biweekly", 13, 16), ("monthly", 27, 33),
            ("quarterly", 85, 95), ("yearly", 355, 375)]
 
 
-def _spend_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spend_rows(unified(envelopes(spark, tables_dir), institutions(spark, tables_dir)))
+def current_transactions(fetched: DataFrame) -> DataFrame:
+    """Each transaction once, as its latest fetch returned it.
+
+    Pending transactions that a posted one names in ``pending_transaction_id``
+    are left out, so fetching history again never counts a payment twice.
+    """
+    rest = [c for c in fetched.columns if c != "transaction_id"]
+    latest = (fetched.groupBy("transaction_id").agg(F.max_by(F.struct(*rest), "fetched_at").alias("_row"))
+              .select("transaction_id", "_row.*"))
+    posted = (fetched.filter(F.col("pending_transaction_id").isNotNull() & ~F.col("pending"))
+              .select(F.col("pending_transaction_id").alias("transaction_id")).distinct())
+    return latest.join(posted, "transaction_id", "left_anti")
+
+
+def _current(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return current_transactions(load_table(spark, tables_dir, "account_transactions"))
 
 
 def spend_rows(tx: DataFrame) -> DataFrame:
-    """Spending rows of unified transactions with a merchant key and ``spend``."""
-    return (tx.filter((F.col("amount") < 0) & F.col("date").isNotNull()
-                      & F.col("account_id").isNotNull())
-            .withColumn("merchant", fold_key(F.col("description")))
-            .filter(F.col("merchant").isNotNull() & (F.col("merchant") != ""))
-            .withColumn("spend", -F.col("amount")))
+    """Dated spending with a ``merchant`` key that ignores case and padding."""
+    return (tx.filter((F.col("amount") > 0) & F.col("date").isNotNull())
+            .withColumn("merchant", fold_key(F.coalesce("merchant_name", "name")))
+            .filter(F.col("merchant") != "").withColumnRenamed("amount", "spend"))
 
 
 def recurring_payments(spark: SparkSession, tables_dir: str, min_payments: int = 3,
                        amount_tolerance: float = 0.2) -> DataFrame:
     """Recurring payment series of every account (see ``find_recurring``)."""
-    return find_recurring(_spend_rows(spark, tables_dir), min_payments, amount_tolerance)
+    return find_recurring(spend_rows(_current(spark, tables_dir)), min_payments, amount_tolerance)
 
 
 def find_recurring(rows: DataFrame, min_payments: int = 3,
@@ -50,7 +63,7 @@ def find_recurring(rows: DataFrame, min_payments: int = 3,
     range, and every amount is within ``amount_tolerance`` of the median
     amount.  One row per recurring series, with the next expected date.
     """
-    series = ["provider", "source_id", "account_id", "merchant"]
+    series = ["account_id", "merchant"]
     w = Window.partitionBy(*series).orderBy("date", "transaction_id")
     gaps = rows.withColumn("gap", F.datediff("date", F.lag("date").over(w)))
     stats = gaps.groupBy(*series).agg(
@@ -59,21 +72,18 @@ def find_recurring(rows: DataFrame, min_payments: int = 3,
         F.percentile_approx("gap", 0.5).alias("median_gap"),
         F.percentile_approx("spend", 0.5).alias("typical_amount"),
         F.min("spend").alias("_lo"), F.max("spend").alias("_hi"),
-        F.collect_list("gap").alias("_gaps"))
-    period = F.lit(None).cast("string")
-    in_range = F.lit(None).cast("double")
-    for name, lo, hi in reversed(PERIODS):
-        share = F.size(F.filter("_gaps", lambda g: g.between(lo, hi))) / F.greatest(
-            F.size("_gaps"), F.lit(1))
+        *[F.count_if(F.col("gap").between(lo, hi)).alias(f"_{name}") for name, lo, hi in PERIODS])
+    period, steady = F.lit(None).cast("string"), F.lit(0)
+    for name, lo, hi in PERIODS:
         hit = F.col("median_gap").between(lo, hi)
         period = F.when(hit, F.lit(name)).otherwise(period)
-        in_range = F.when(hit, share).otherwise(in_range)
+        steady = F.when(hit, F.col(f"_{name}")).otherwise(steady)
     tol = F.lit(amount_tolerance)
     steady_amount = ((F.col("_lo") >= F.col("typical_amount") * (1 - tol))
                      & (F.col("_hi") <= F.col("typical_amount") * (1 + tol)))
-    return (stats.withColumn("period", period).withColumn("_in_range", in_range)
+    return (stats.withColumn("period", period)
             .filter((F.col("n") >= min_payments) & F.col("period").isNotNull()
-                    & (F.col("_in_range") >= 0.75) & steady_amount)
+                    & (steady >= 0.75 * (F.col("n") - 1)) & steady_amount)
             .select(*series, "period", "n", "median_gap",
                     F.col("typical_amount").cast("decimal(28,6)").alias("typical_amount"),
                     "first_date", "last_date",
@@ -83,7 +93,7 @@ def find_recurring(rows: DataFrame, min_payments: int = 3,
 def spend_anomaly_scores(spark: SparkSession, tables_dir: str, min_history: int = 5,
                          threshold: float = 3.5) -> DataFrame:
     """Unusual spending of every account (see ``score_spending``)."""
-    return score_spending(_spend_rows(spark, tables_dir), min_history, threshold)
+    return score_spending(spend_rows(_current(spark, tables_dir)), min_history, threshold)
 
 
 def score_spending(rows: DataFrame, min_history: int = 5, threshold: float = 3.5) -> DataFrame:
@@ -96,64 +106,128 @@ def score_spending(rows: DataFrame, min_history: int = 5, threshold: float = 3.5
     the per-account medians are sketches merged map-side, so a very active
     account is never gathered in one task.
     """
-    rows = cut_lineage(rows)
-    account = ["provider", "source_id", "account_id"]
-    med = rows.groupBy(*account).agg(F.percentile_approx("spend", 0.5).alias("median_spend"),
-                                     F.count(F.lit(1)).alias("history"))
-    dev = rows.join(med, account).withColumn("_dev", F.abs(F.col("spend") - F.col("median_spend")))
-    mad = dev.groupBy(*account).agg(F.percentile_approx("_dev", 0.5).alias("mad"))
-    scored = dev.join(mad, account)
-    spread = F.col("mad") * F.lit(1.4826)
+    rows = cut_lineage(rows.select("account_id", "transaction_id", "date", "merchant", "spend"))
+    med = rows.groupBy("account_id").agg(F.percentile_approx("spend", 0.5).alias("median_spend"),
+                                         F.count(F.lit(1)).alias("history"))
+    dev = rows.join(med, "account_id").withColumn("_dev", F.abs(F.col("spend") - F.col("median_spend")))
+    mad = dev.groupBy("account_id").agg(F.percentile_approx("_dev", 0.5).alias("mad"))
+    scored = dev.join(mad, "account_id")
     score = F.when((F.col("history") >= min_history) & (F.col("mad") > 0),
-                   (F.col("_dev") / spread).cast("double"))
-    return scored.select(*account, "transaction_id", "date", "spend", "median_spend", "mad",
+                   (F.col("_dev") / (F.col("mad") * F.lit(1.4826))).cast("double"))
+    return scored.select("account_id", "transaction_id", "date", "merchant", "spend", "median_spend", "mad",
                          score.alias("score"),
                          F.coalesce(score > threshold, F.lit(False)).alias("anomalous"))
 
 
 def transfer_pair_matching(spark: SparkSession, tables_dir: str, max_days: int = 3) -> DataFrame:
-    """Transfers between one owner's accounts (see ``match_transfers``)."""
-    tx = unified(envelopes(spark, tables_dir), institutions(spark, tables_dir))
-    return match_transfers(tx, owner_entity_resolution(spark, tables_dir), max_days)
+    """Transfers between one user's linked accounts (see ``match_transfers``)."""
+    return match_transfers(_current(spark, tables_dir), load_table(spark, tables_dir, "linked_accounts"), max_days)
 
 
-def match_transfers(tx: DataFrame, owners: DataFrame, max_days: int = 3) -> DataFrame:
-    """Outgoing and incoming transfers between accounts of the same owner.
+def _match_days(days: list[dict], max_days: int) -> Iterator[tuple]:
+    """Pair one user's equal amounts: nearest days first, never within one account.
 
-    Owners come from ``owner_entity_resolution`` (Plaid identity).  An
-    outgoing row (negative) pairs with an incoming row (positive) of the same
-    owner entity, a different account, the opposite amount and a date at most
-    ``max_days`` apart.  Candidates join on (entity, amount, week bucket) and
-    its neighbour bucket, so no group is expanded into all pairs; each row
-    keeps its nearest partner and only mutual choices are reported.
+    ``days`` has, per account and date, how many such amounts went out and came
+    in.  Yields ranges: the numbers from which on ``n`` outgoing and ``n``
+    incoming rows of two accounts' days belong together.
+    """
+    outgoing = [d | {"left": d["n_out"]} for d in days if d["n_out"]]
+    incoming: dict[int, list[dict]] = {}
+    for d in days:
+        if d["n_in"]:
+            incoming.setdefault(d["day"], []).append(d | {"left": d["n_in"]})
+    for distance in sorted(range(-max_days, max_days + 1), key=lambda x: (abs(x), -x)):
+        for a in outgoing:
+            for b in incoming.get(a["day"] + distance, ()):
+                n = min(a["left"], b["left"]) if a["account_id"] != b["account_id"] else 0
+                if n:
+                    yield (a["account_id"], a["day"], a["n_out"] - a["left"] + 1,
+                           b["account_id"], b["day"], b["n_in"] - b["left"] + 1, n)
+                    a["left"] -= n
+                    b["left"] -= n
+
+
+def match_transfers(tx: DataFrame, accounts: DataFrame, max_days: int = 3) -> DataFrame:
+    """Money that left one account of a user and reached another.
+
+    Both sides have the same amount and currency and lie at most ``max_days``
+    apart; every row is in one pair at most, and nearer days pair first.  Only
+    counts per user, amount, account and day are matched, so equal transfers
+    are never expanded into all pairs; rows join by their number within a day.
+    """
+    day = F.unix_date("date")
+    rows = (tx.filter(F.col("date").isNotNull() & (F.col("amount") != 0))
+            .select("account_id", "transaction_id", "date", F.abs("amount").alias("size"), (F.col("amount") > 0).alias("out")))
+    owned = accounts.filter(F.col("currency").isNotNull()).select("account_id", "user_id", "currency")
+    counts = (rows.groupBy("account_id", "size", day.alias("day"))
+              .agg(F.count_if("out").alias("n_out"), F.count_if(~F.col("out")).alias("n_in")).join(owned, "account_id"))
+    both = (counts.groupBy("user_id", "currency", "size")
+            .agg(F.sort_array(F.collect_list(F.struct("day", "account_id", "n_out", "n_in"))).alias("days"),
+                 F.sum("n_out").alias("_out"), F.sum("n_in").alias("_in"))
+            .filter((F.col("_out") > 0) & (F.col("_in") > 0)).select("user_id", "currency", "size", "days"))
+
+    def match(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        names = ["user_id", "currency", "size", "out_account", "out_day", "out_first", "in_account", "in_day", "in_first", "n"]
+        for batch in batches:
+            found = [(user, currency, size, *pair) for user, currency, size, days in batch.itertuples(index=False)
+                     for pair in _match_days(list(days), max_days)]
+            yield pd.DataFrame(found, columns=names)
+
+    ranges = both.mapInPandas(match, f"user_id {accounts.schema['user_id'].dataType.simpleString()}, currency string, "
+                              f"size {rows.schema['size'].dataType.simpleString()}, out_account long, out_day int, out_first long, "
+                              "in_account long, in_day int, in_first long, n long")
+    pairs = (ranges.withColumn("_k", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n") - 1)))
+             .withColumn("out_no", F.col("out_first") + F.col("_k")).withColumn("in_no", F.col("in_first") + F.col("_k")))
+    within = Window.partitionBy("account_id", "size", "date", "out").orderBy("transaction_id")
+    numbered = rows.withColumn("_no", F.row_number().over(within))
+
+    def side(name: str, out: bool) -> DataFrame:
+        return numbered.filter(F.col("out") == out).select(
+            F.col("account_id").alias(f"{name}_account"), "size", day.alias(f"{name}_day"), F.col("_no").cast("long").alias(f"{name}_no"),
+            F.col("transaction_id").alias(f"{name}_transaction_id"), F.col("date").alias(f"{name}_date"))
+
+    for name, out in (("out", True), ("in", False)):
+        pairs = pairs.join(side(name, out), [f"{name}_account", "size", f"{name}_day", f"{name}_no"])
+    return pairs.select("user_id", "out_account", "out_transaction_id", "in_account", "in_transaction_id",
+                        F.col("size").alias("amount"), "currency", "out_date", "in_date",
+                        F.abs(F.col("in_day") - F.col("out_day")).alias("days_apart"))
+
+
+def net_worth_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Net worth of every user per currency at each month's end (see ``monthly_net_worth``)."""
+    return monthly_net_worth(_current(spark, tables_dir), load_table(spark, tables_dir, "linked_accounts"))
+
+
+def monthly_net_worth(tx: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Worth at month ends, worked back from each account's latest balance.
+
+    An account counts from the month of its first posted transaction, or of its
+    balance if it has none.  Credit and loan balances are owed, so negative.
+    Spending after a day was still in the account on that day.  Each month only
+    stores how it differs from the one before; a running sum over a user's
+    months gives the worth, so accounts are never expanded into months.
     """
-    tx = tx.filter((F.col("provider") == "plaid") & F.col("date").isNotNull()
-                   & (F.col("amount") != 0))
-    keyed = cut_lineage(
-        tx.withColumn("account_key", F.concat_ws(":", "source_id", "account_id")).join(
-            owners.select("account_key", "entity_id"), "account_key"))
-    bucket = F.floor(F.datediff("date", F.lit("1970-01-01")) / F.lit(2 * max_days + 1))
-    out = keyed.filter(F.col("amount") < 0).select(
-        "entity_id", F.col("account_key").alias("out_account"),
-        F.col("transaction_id").alias("out_transaction_id"), F.col("date").alias("out_date"),
-        (-F.col("amount")).alias("abs_amount"), bucket.alias("_b"))
-    inc = keyed.filter(F.col("amount") > 0).select(
-        "entity_id", F.col("account_key").alias("in_account"),
-        F.col("transaction_id").alias("in_transaction_id"), F.col("date").alias("in_date"),
-        F.col("amount").alias("abs_amount"), bucket.alias("_b"))
-    inc_near = inc.withColumn("_b", F.explode(F.array(F.col("_b") - 1, F.col("_b"),
-                                                      F.col("_b") + 1)))
-    pairs = (out.join(inc_near, ["entity_id", "abs_amount", "_b"])
-             .filter((F.col("out_account") != F.col("in_account"))
-                     & (F.abs(F.datediff("in_date", "out_date")) <= max_days))
-             .withColumn("days_apart", F.abs(F.datediff("in_date", "out_date"))))
-    by_out = Window.partitionBy("out_account", "out_transaction_id").orderBy(
-        "days_apart", "in_account", "in_transaction_id")
-    by_in = Window.partitionBy("in_account", "in_transaction_id").orderBy(
-        "days_apart", "out_account", "out_transaction_id")
-    best = (pairs.withColumn("_ro", F.row_number().over(by_out))
-            .withColumn("_ri", F.row_number().over(by_in))
-            .filter((F.col("_ro") == 1) & (F.col("_ri") == 1)))
-    return best.select("entity_id", "out_account", "out_transaction_id", "in_account",
-                       "in_transaction_id", F.col("abs_amount").alias("amount"), "out_date",
-                       "in_date", "days_apart")
+    money = "decimal(38,6)"
+    owed = F.coalesce(F.col("type").isin("credit", "loan"), F.lit(False))
+    known = (accounts.filter(F.col("balance").isNotNull() & F.col("balance_date").isNotNull() & F.col("currency").isNotNull())
+             .select("account_id", "user_id", "currency", "balance_date",
+                     F.when(owed, -F.col("balance")).otherwise(F.col("balance")).alias("balance")))
+    daily = (tx.filter(~F.col("pending") & F.col("date").isNotNull() & F.col("amount").isNotNull())
+             .groupBy("account_id", "date").agg(F.sum("amount").alias("spent")))
+    months = (known.join(daily, "account_id").filter(F.col("date") <= F.col("balance_date"))
+              .groupBy("account_id", "user_id", "currency", F.trunc("date", "month").alias("month"))
+              .agg(F.sum("spent").cast(money).alias("spent")))
+    whole = months.groupBy("account_id").agg(F.min("month").alias("first"), F.sum("spent").cast(money).alias("total"))
+    opening = known.join(whole, "account_id", "left").select(
+        "user_id", "currency", F.coalesce("first", F.trunc("balance_date", "month")).alias("month"),
+        (F.col("balance") + F.coalesce("total", F.lit(0))).cast(money).alias("change"), F.lit(1).alias("opened"))
+    changes = (opening.unionByName(months.select("user_id", "currency", "month", (-F.col("spent")).cast(money).alias("change"),
+                                                 F.lit(0).alias("opened")))
+               .groupBy("user_id", "currency", "month").agg(F.sum("change").cast(money).alias("change"), F.sum("opened").alias("opened")))
+    last = known.groupBy("user_id", "currency").agg(F.trunc(F.max("balance_date"), "month").alias("last"))
+    calendar = (changes.groupBy("user_id", "currency").agg(F.min("month").alias("first")).join(last, ["user_id", "currency"])
+                .select("user_id", "currency", F.explode(F.sequence("first", "last", F.expr("interval 1 month"))).alias("month")))
+    so_far = Window.partitionBy("user_id", "currency").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
+    return (calendar.join(changes, ["user_id", "currency", "month"], "left")
+            .select("user_id", "currency", "month", F.sum("opened").over(so_far).alias("accounts"),
+                    F.sum("change").over(so_far).cast(money).alias("net_worth")))
