@@ -171,7 +171,12 @@ SELECT statement_id, row_pos, {_SQL_DESCRIPTION} AS description FROM statement_l
 
 def normalize_statement(spark: SparkSession, tables_dir: str, currency: str = "USD") -> DataFrame:
     """Every line as a transaction: signed amount, date, description, balance."""
-    norm = normalize_lines(_cleaned(spark, tables_dir), currency)
+    return normalized(_lines(spark, tables_dir), _files(spark, tables_dir), currency)
+
+
+def normalized(lines: DataFrame, files: DataFrame, currency: str = "USD") -> DataFrame:
+    """Raw statement lines, from a table or from uploaded files, as transactions."""
+    norm = normalize_lines(clean_lines(lines, files), currency)
     return norm.select(*KEY, F.col("posted_date").alias("date_transacted"),
                        F.col("posted_date").alias("date_posted"), "amount", "description",
                        "currency", "balance")

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
+from bankfeeds.operators.feeds import union_feeds
+
 _QUOTED_EMPTY = "\u0000"
 
 _COMMON = {
@@ -61,3 +63,18 @@ def export_csv(df: DataFrame, path: str, columns: list[str], skip_empty: bool) -
     if not write_table_csv(df, path, columns, skip_empty):
         return spark.createDataFrame([], schema)
     return read_table_csv(spark, path, schema)
+
+
+def read_feeds(spark: SparkSession, feeds: dict[str, str], columns: dict[str, str],
+               tag: str = "institution_id") -> DataFrame:
+    """Headed CSV feeds of many institutions as one table, ``tag`` naming each row's feed.
+
+    ``feeds`` gives the folder of each institution, ``columns`` the type of each
+    column.  Columns are matched by name, so feeds may order them differently,
+    and equal lines all stay.  Only the first line of a feed is read ahead.
+    """
+    tables = {}
+    for name, path in feeds.items():
+        header = spark.read.options(**_COMMON).csv(path).columns
+        tables[name] = read_table_csv(spark, path, ", ".join(f"`{c}` {columns[c]}" for c in header))
+    return union_feeds(tables, tag)

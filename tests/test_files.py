@@ -169,3 +169,44 @@ def test_csv_columns_keep_their_names_in_any_order(spark):
     back = write_table_csv_job(spark, tables, columns=columns)
     assert back.columns == columns
     assert back.exceptAll(load_table(spark, tables, "statement_lines").select(*columns)).isEmpty()
+
+
+def test_workbooks_with_dates_load_and_damaged_ones_are_reported(spark, tmp_path):
+    from bankfeeds.sources.statement_files import read_workbooks
+    cells = ('<row r="1"><c r="A1" t="inlineStr"><is><t>posted_transactions_date</t></is></c>'
+             '<c r="B1" t="inlineStr"><is><t>balance</t></is></c></row>'
+             '<row r="2"><c r="A2" s="1"><v>45293</v></c><c r="B2"><v>45293</v></c></row>'
+             '<row r="3"><c r="A3" s="2"><v>45293.5</v></c><c r="B3" s="3"><v>7</v></c></row>')
+    styles = ('<styleSheet xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main">'
+              '<numFmts><numFmt numFmtId="170" formatCode="yyyy\\-mm\\-dd"/><numFmt numFmtId="171" formatCode="[Red]0.00&quot;d&quot;"/></numFmts>'
+              '<cellXfs><xf numFmtId="0"/><xf numFmtId="14"/><xf numFmtId="170"/><xf numFmtId="171"/></cellXfs></styleSheet>')
+    book = io.BytesIO(_workbook(cells, []))
+    with zipfile.ZipFile(book, "a") as z:
+        z.writestr("xl/styles.xml", styles)
+    (tmp_path / "good.xlsx").write_bytes(book.getvalue())
+    # Made up for the test: a cut-off archive and a sheet that isn't XML.
+    (tmp_path / "cut.xlsx").write_bytes(book.getvalue()[:200])
+    (tmp_path / "broken.xlsx").write_bytes(_workbook(cells + "<row", []))
+    manifest = spark.createDataFrame([(n, f"{n}.xlsx") for n in ("good", "cut", "broken")], "statement_id string, file_name string")
+    lines, rejected = read_workbooks(spark, str(tmp_path), manifest)
+    assert [(r.statement_id, r.posted_transactions_date, r.balance) for r in lines.orderBy("row_pos").collect()] == [
+        ("good", "2024-01-02", "45293"), ("good", "2024-01-02 12:00:00", "7")]
+    assert sorted((r.statement_id, r.reason.split(":")[0]) for r in rejected.collect()) == [
+        ("broken", "unreadable workbook"), ("cut", "unreadable workbook")]
+
+
+def test_documents_keep_empty_and_null_keys_apart(spark, tmp_path):
+    docs = spark.createDataFrame([("", 1), (None, 2), ("a/b", 3), ("007", 4)], "id string, v long")
+    write_documents(docs, str(tmp_path / "out"), "id", per_key=True)
+    back = read_documents(spark, str(tmp_path / "out"), "id string, v long")
+    assert {r.v: r.id for r in back.collect()} == {1: "", 2: None, 3: "a/b", 4: "007"}
+
+
+def test_feeds_combine_by_column_name(spark, tmp_path):
+    from bankfeeds.sources.csv_tables import read_feeds, write_table_csv
+    rows = spark.createDataFrame([("t1", " a,\"b\"\nc "), ("t1", " a,\"b\"\nc "), (None, "")], "id string, note string")
+    write_table_csv(rows, str(tmp_path / "x"))
+    write_table_csv(rows, str(tmp_path / "y"), ["note", "id"])
+    got = read_feeds(spark, {"x": str(tmp_path / "x"), "y": str(tmp_path / "y")}, {"id": "string", "note": "string"})
+    want = [(feed, *r) for feed in "xy" for r in rows.collect()]
+    assert sorted(map(str, (tuple(r) for r in got.collect()))) == sorted(map(str, want))
