@@ -17,6 +17,7 @@ import codecs
 import gc
 import re
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from functools import lru_cache
 
 import numpy as np
@@ -30,11 +31,13 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 #: Entries a cache may hold before it is emptied; bounds a worker's memory, never the result.
 CACHE_ENTRIES = 250_000
 #: States the transducer keeps; further ones are worked out when needed and forgotten.
-STATES = 150_000
+STATES = 80_000
 #: Forgotten states after which the transducer starts anew, as the texts have changed.
 FORGOTTEN = 10 * STATES
 #: A space before anything but white space always starts a new piece, so texts can be cut there.
 BEFORE_WORD = re.compile(r" (?=\S)")
+#: Documents whose results are sent back at once; bounds what a worker holds.
+ROWS = 500
 #: Tokens decoded at once.
 DECODE_TOKENS = 1 << 16
 
@@ -233,6 +236,26 @@ def rare_collection() -> None:
     gc.set_threshold(200_000, 50, 1000)
 
 
+@contextmanager
+def collection_between(batches: Iterator[pa.RecordBatch]) -> Iterator[Iterator[pa.RecordBatch]]:
+    """Look for reference cycles once per batch only, not while the caches grow."""
+    def collected() -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch
+            gc.collect()
+
+    gc.disable()
+    try:
+        yield collected()
+    finally:
+        gc.enable()
+
+
+def parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The batch in runs of a few hundred rows."""
+    return (batch.slice(first, ROWS) for first in range(0, batch.num_rows, ROWS))
+
+
 def read_ranks(content: bytes) -> dict[bytes, int]:
     """Token ranks from the lines of a rank file: base64 of the token, then its rank."""
     return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, content.splitlines())}
@@ -315,9 +338,11 @@ def encode_documents(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", t
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = encoder(content.value)
-        for batch in batches:
-            packed = [own.encode(text.as_py() or "") for text in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(packed, pa.binary())], ["doc_id", "tokens"])
+        with collection_between(batches) as batches:
+            for batch in batches:
+                for part in parts(batch):
+                    packed = [own.encode(text.as_py() or "") for text in part.column(1)]
+                    yield pa.RecordBatch.from_arrays([part.column(0), pa.array(packed, pa.binary())], ["doc_id", "tokens"])
 
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     return rows.mapInArrow(encode, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, tokens binary")
@@ -331,9 +356,10 @@ def decode_documents(encoded: DataFrame, ranks_path: str) -> DataFrame:
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = decoder(content.value)
         for batch in batches:
-            texts = [own.decode(tokens.as_py() or b"") for tokens in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())],
-                                             ["doc_id", "tokens", "text"])
+            for part in parts(batch):
+                texts = [own.decode(tokens.as_py() or b"") for tokens in part.column(1)]
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())],
+                                                 ["doc_id", "tokens", "text"])
 
     rows = encoded.select("doc_id", "tokens")
     return rows.mapInArrow(
