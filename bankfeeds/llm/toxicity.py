@@ -52,41 +52,53 @@ class Linear:
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
+    return 1 / (1 + np.exp(np.minimum(-x, 30)))
 
 
 def fit_linear(rows: list[np.ndarray], earlier: np.ndarray, labels: np.ndarray, penalty: float = 0.8,
-               rounds: int = 80) -> Linear:
-    """Logistic regression with an L1 penalty, by accelerated proximal gradient steps.
+               rounds: int = 40) -> Linear:
+    """Logistic regression with an L1 penalty, by coordinate descent.
 
     The penalty, shared by all rows, leaves most words without weight, so long texts don't add up noise.
+    It alone decides about common words: copies of one text may be a large part of the rows.
+    Each round takes in the words whose weight would lower the loss most.
     """
-    count = np.bincount(np.concatenate(rows), minlength=CELLS) if rows else np.zeros(CELLS, int)
-    used = np.flatnonzero((count >= 4) & (count <= len(rows) // 4))
-    place = np.full(CELLS, -1, dtype=np.int32)
-    place[used] = np.arange(len(used))
-    cols = [place[r][place[r] >= 0] for r in rows]
-    owner = np.repeat(np.arange(len(rows)), [len(c) for c in cols])
-    cols = np.concatenate(cols) if rows else np.zeros(0, np.int32)
-    width, extra, n = len(used), earlier.shape[1], max(1, len(rows))
-    w, shown, momentum = np.zeros(width + extra + 1), np.zeros(width + extra + 1), 1.0
+    n, extra = len(rows), earlier.shape[1]
+    cells, sizes = np.concatenate(rows), [len(r) for r in rows]
+    count, owner = np.bincount(cells, minlength=CELLS), np.repeat(np.arange(n), sizes)
+    holders, begin = owner[np.argsort(cells, kind="stable")], np.concatenate(([0], np.cumsum(count)))
     prior = np.clip(labels.mean(), 1e-3, 1 - 1e-3)
-    w[-1] = shown[-1] = np.log(prior / (1 - prior))
-    # Steps for each column by its frequency: rare words move as fast as common ones.
-    step = np.concatenate((n / (0.25 * np.maximum(count[used], 1)), np.full(extra, 0.2), [1.0])) / 12
-    shrink = np.concatenate((np.full(width, penalty / n), np.zeros(extra + 1)))
+    words, others = np.zeros(CELLS), np.append(np.zeros(extra), np.log(prior / (1 - prior)))
+    dense = np.column_stack((earlier, np.ones(n)))
+    bend = np.maximum(0.25 * (dense**2).sum(axis=0), 1e-9)
+    z = dense @ others
+    error, loss = _sigmoid(z) - labels, np.inf
     for _ in range(rounds):
-        z = np.bincount(owner, shown[cols], minlength=len(rows)) + earlier @ shown[width:-1] + shown[-1]
-        error = _sigmoid(z) - labels
-        slope = np.concatenate((np.bincount(cols, error[owner], minlength=width), error @ earlier, [error.sum()])) / n
-        new = shown - step * slope
-        new = np.sign(new) * np.maximum(np.abs(new) - step * shrink, 0)
-        faster = (1 + np.sqrt(1 + 4 * momentum**2)) / 2
-        shown = new + (momentum - 1) / faster * (new - w)
-        w, momentum = new, faster
-    words = np.zeros(CELLS, dtype=np.float32)
-    words[used] = w[:width]
-    return Linear(words, w[width:-1], float(w[-1]))
+        slope = np.abs(np.bincount(cells, error[owner], minlength=CELLS))
+        gain = np.where((count >= 4) & (words == 0), slope - penalty, 0)
+        used = np.flatnonzero(words)
+        new = np.argsort(-gain, kind="stable")[:max(50, len(used))]
+        used = np.concatenate((used, new[gain[new] > 0]))
+        for _ in range(10):
+            for j in used:
+                at = holders[begin[j]:begin[j + 1]]
+                # The loss never bends more than this, so no step raises it.
+                most = 0.25 * len(at)
+                w = words[j] - error[at].sum() / most
+                w = max(w - penalty / most, 0.0) + min(w + penalty / most, 0.0)
+                if w != words[j]:
+                    z[at] += w - words[j]
+                    error[at] = _sigmoid(z[at]) - labels[at]
+                    words[j] = w
+            for k in range(extra + 1):
+                move = -(error @ dense[:, k]) / bend[k]
+                others[k] += move
+                z += move * dense[:, k]
+                error = _sigmoid(z) - labels
+        before, loss = loss, (np.logaddexp(0, z) - labels * z).sum() + penalty * np.abs(words).sum()
+        if before - loss < 0.002 * loss:
+            break
+    return Linear(words.astype(np.float32), others[:-1], float(others[-1]))
 
 
 def _odds(model: Linear, rows: list[np.ndarray], earlier: np.ndarray) -> np.ndarray:

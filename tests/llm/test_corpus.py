@@ -204,6 +204,17 @@ def test_toxicity_by_held_out_rows(spark, empty):
     assert toxicity.fit_chain(empty, labels, ["toxic"]) == []
 
 
+@pytest.mark.parametrize("known", [15, 60])
+def test_toxic_copies_among_labelled_rows(spark, known):
+    """Made-up texts; a third of the labelled ones are copies of one text labelled toxic."""
+    rows = [(i, " ".join(words(7 if i % 3 == 0 else 1000 + i, 40))) for i in range(known + 60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 3 == 0)) for i in range(known)], "doc_id long, toxic int")
+    chain = toxicity.fit_chain(docs, labels, ["toxic"])
+    left = toxicity.drop_toxic(docs, chain, ["toxic"]).collect()
+    assert sorted(r.doc_id for r in left) == [i for i, _ in rows if i % 3]
+
+
 def test_embedding_duplicates(spark):
     rng = random.Random(3)
     centres = [[rng.gauss(0, 1) for _ in range(16)] for _ in range(6)]
