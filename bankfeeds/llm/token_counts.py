@@ -23,6 +23,7 @@ from bankfeeds.llm.byte_bpe import BEFORE_WORD, SPLIT_PATTERN, Cache, Merges, ra
 
 #: Bytes up to which the counts of a piece's prefixes are remembered for other pieces.
 SHORT = 64
+WHITE = regex.compile(r"\s+")
 
 
 def byte_letters() -> dict[str, int]:
@@ -47,6 +48,8 @@ class PrefixCounter:
         pairs = (m if isinstance(m, list) else m.split(" ") for m in spec["model"]["merges"])
         ranks = {(in_bytes(a), in_bytes(b)): rank for rank, (a, b) in enumerate(pairs)}
         self.merges = Merges(vocab, lambda a, b: ranks.get((a, b)))
+        #: Most characters of a token.
+        self.longest = max(self.merges.longest, *map(len, self.special), 1)
         self.split = regex.compile(SPLIT_PATTERN).findall
         self.specials = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
         self.totals = Cache(lambda piece: 1 if piece in self.special else self.ending(piece.encode())[1])
@@ -111,14 +114,20 @@ class PrefixCounter:
         return int(self.running(text)[1][-1])
 
     def fitting(self, text: str, budget: int) -> tuple[int, int]:
-        """Tokens of ``text``, and the characters of its longest cut between words within ``budget``."""
+        """Tokens of ``text``, and the characters of its longest prefix within ``budget``."""
         parts, before = self.running(text)
         if before[-1] <= budget:
             return int(before[-1]), len(text)
-        if len(parts) == 1:  # one word, or special tokens: look at every prefix
-            return int(before[-1]), int(np.flatnonzero(self.prefix_counts(text) <= budget)[-1])
+        # The budget ends in this part, or with the space after it, which may join white space before it.
         kept = int(np.searchsorted(before, budget, "right")) - 1
-        return int(before[-1]), sum(map(len, parts[:kept])) + max(0, kept - 1)
+        start = sum(map(len, parts[:kept])) + max(0, kept - 1)
+        end = start + len(parts[kept]) + (kept > 0) + 1
+        first = start
+        while first and WHITE.match(text[first - 1]):
+            first -= 1
+        left = budget - int(before[kept]) + self.total(text[first:start])
+        counts = self.prefix_counts(text[first:min(end, first + left * self.longest)])
+        return int(before[-1]), first + int(np.flatnonzero(counts <= left)[-1])
 
     def prefix_counts(self, text: str) -> np.ndarray:
         """Tokens of ``text[:n]``, encoded on its own, for every n from 0 on."""
@@ -128,17 +137,21 @@ class PrefixCounter:
             counts[at + 1:at + len(piece) + 1] = before + self._within(text, pieces, k, at)[1:]
             at += len(piece)
             before += self.totals[piece]
+        for run in WHITE.finditer(text):  # at the end of a text, white space is one piece
+            counts[run.start():run.end() + 1] = counts[run.start()] + self._by_character(run.group())
         return counts
 
+    def _by_character(self, piece: str) -> np.ndarray:
+        ends = np.cumsum([0, *(len(c.encode()) for c in piece)])
+        return np.array(self.piece_counts(piece.encode()))[ends]
+
     def _within(self, text: str, pieces: list[str], k: int, at: int) -> np.ndarray:
         """Counts within piece k, which starts at ``at``, less those before it."""
         piece = pieces[k]
-        if piece[-1].isalnum() and piece[0] != "'" or len(piece) == 1 and not piece.isspace():
-            counts = self.piece_counts(piece.encode())
-            ends = np.cumsum([0, *(len(c.encode()) for c in piece)])
-            return np.array(counts)[ends]
-        # White space, contractions and special tokens split differently when cut: look at
-        # the pieces around the cut anew, from the last piece that no cut here can change.
+        if piece not in self.special and not (piece[0] == "'" and piece[-1].isalpha()):
+            return self._by_character(piece)
+        # Contractions and special tokens split differently when cut: look at the
+        # pieces around the cut anew, from the last piece that no cut here can change.
         first, start = k, at
         while first and (pieces[first][0].isspace() or pieces[first] in self.special):
             first -= 1
@@ -159,8 +172,8 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, budget: int = 1024, id_co
                  text_col: str = "text") -> DataFrame:
     """``doc_id, n_bytes, n_tokens, fitting_chars`` for every row.
 
-    ``fitting_chars`` is where to cut the text, between words, so that it has
-    at most ``budget`` tokens.  Null and empty texts have 0 of everything.
+    ``fitting_chars`` is the length of the longest prefix that has at most
+    ``budget`` tokens when encoded on its own; it may end within a word.  Null and empty texts have 0 of everything.
     Strings of the tokenizer's special tokens within a text count as one token.
     Repeated rows are counted each, other columns are ignored.
     """

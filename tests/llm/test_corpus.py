@@ -175,6 +175,23 @@ def test_prefix_token_counts(docs, empty):
     assert token_counts.count_tokens(empty, path).count() == 0
 
 
+def test_longest_prefix_within_token_budget():
+    """Parts without spaces, at the start and further on, are cut where the budget ends."""
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    known = Tokenizer.from_file(path)
+    with open(path, encoding="utf-8") as file:
+        counter = token_counts.PrefixCounter(file.read())
+    lines = "\n".join(words(3, 30))
+    for text in (lines + " and more", "first words " + lines + " last", "日本語の文章です。" * 6 + " x " + "ab\t" * 20,
+                 "a  b    c \n  d\n\n     e we'll  they're ==== --- ' ''x", "x !<|endoftext|> y" * 3, " " * 40 + "x"):
+        counts = [len(known.encode(text[:n], add_special_tokens=False).ids) for n in range(len(text) + 1)]
+        assert counter.prefix_counts(text).tolist() == counts
+        for budget in range(counts[-1] + 2):
+            assert counter.fitting(text, budget) == (counts[-1], max(n for n, c in enumerate(counts) if c <= budget))
+
+
 def test_language_by_held_out_rows(spark, empty):
     """Two made-up languages with different letters."""
     rng = random.Random(5)
