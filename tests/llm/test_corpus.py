@@ -10,6 +10,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from bankfeeds.llm import (
     block_dedup, byte_bpe, embedding_dedup, exact_dedup, language_id, mixing, ngram_join, suffix_dedup, token_counts,
     toxicity)
@@ -157,6 +158,12 @@ def test_byte_level_bpe(docs, empty):
     assert byte_bpe.encode_documents(empty, path).count() == 0
 
 
+def test_last_stage_returns_decoded_text(spark, docs):
+    got = corpus_pipeline.tokenized(spark, docs, "").collect()
+    assert sorted((r.doc_id, r.text) for r in got) == sorted((r[0], r[1] or "") for r in made_up())
+    assert all(r.n_tokens == len(r.tokens) // 4 for r in got)
+
+
 def test_prefix_token_counts(docs, empty):
     from tokenizers import Tokenizer
 
