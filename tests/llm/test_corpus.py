@@ -67,12 +67,15 @@ def test_exact_duplicates(docs, empty):
 
 def brute_cover(sequences: list, width: int) -> list[list[bool]]:
     """For every element, whether a run of ``width`` elements that occurs elsewhere covers it."""
-    runs = Counter(tuple(s[i:i + width]) for s in sequences for i in range(len(s) - width + 1))
+    def run(s, i: int):  # digests keep long byte strings affordable
+        return hashlib.sha256(s[i:i + width]).digest() if isinstance(s, bytes) else tuple(s[i:i + width])
+
+    runs = Counter(run(s, i) for s in sequences for i in range(len(s) - width + 1))
     out = []
     for s in sequences:
         gone = [False] * len(s)
         for i in range(len(s) - width + 1):
-            if runs[tuple(s[i:i + width])] > 1:
+            if runs[run(s, i)] > 1:
                 gone[i:i + width] = [True] * width
         out.append(gone)
     return out
@@ -88,13 +91,17 @@ def test_repeated_passages(docs, empty):
     assert block_dedup.remove_repeated_passages(empty).count() == 0
 
 
-def test_repeated_bytes(docs, empty):
-    rows = [r for r in made_up() if len(r[1] or "") < 10_000]
+def test_repeated_bytes(spark, docs, empty):
+    long = max((r[1] or "" for r in made_up()), key=len)
+    # A short text shares a string with a very long one; another very long text repeats one of its own.
+    more = [(800, "before " + long[70_000:73_000] + " after", None, None, None, None),
+            (801, long[::-1] + long[-900:-1400:-1], None, None, None, None)]
+    rows = [*made_up(), *more]
     data = [(r[1] or "").encode() for r in rows]
     want = sorted((r[0], len(d), sum(g), bytes(x for x, y in zip(d, g, strict=True) if not y))
                   for r, d, g in zip(rows, data, brute_cover(data, 400), strict=True))
-    short = docs.filter("text is null or length(text) < 10000")
-    got = suffix_dedup.remove_repeated_bytes(short, width=400).collect()
+    got = suffix_dedup.remove_repeated_bytes(docs.union(spark.createDataFrame(more, SCHEMA)), width=400).collect()
+    assert all(r.n_removed > 0 for r in got if r.n_bytes > 100_000)
     assert sorted((r.doc_id, r.n_bytes, r.n_removed, bytes(r.kept)) for r in got) == want
     assert suffix_dedup.remove_repeated_bytes(empty).count() == 0
 
