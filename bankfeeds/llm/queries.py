@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bankfeeds.llm import (
-    block_dedup, byte_bpe, embedding_dedup, exact_dedup, language_id, mixing, ngram_join, suffix_dedup, token_counts, toxicity)
+    block_dedup, byte_bpe, embedding_dedup, exact_dedup, filter_audit, language_id, mixing, ngram_join, piece_bpe,
+    suffix_dedup, token_counts, toxicity)
 from bankfeeds.runtime import load_table
 
 #: Source weights, repeating over the sources in order.
@@ -101,3 +102,22 @@ def embedding_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def shingle_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Class of every document among those that share 85 % of their runs of four words."""
     return ngram_join.near_duplicates(load_table(spark, tables_dir, "documents"), n=4, percent=85)
+
+
+def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests of every document's SentencePiece ids and of the text decoded from them."""
+    docs, model = load_table(spark, tables_dir, "documents"), tokenizer_file("piece_bpe_32k.model")
+    decoded = piece_bpe.decode_documents(piece_bpe.encode_documents(docs, model), model)
+    listed = F.array_join(F.col("ids").cast("array<string>"), ",")
+    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                          F.sha2(listed, 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five quality filters remove from every source, in each order, and the good documents lost."""
+    faults = filter_audit.document_faults(load_table(spark, tables_dir, "documents"))
+    labels = load_table(spark, tables_dir, "labels").groupBy(F.col("doc_id").alias("id")).agg(
+        F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic"))
+    counts = filter_audit.survivors(faults.join(labels, "id", "left"),
+                                    ["short", "repetitive", "capitalised", "symbolic", "copy"], ["good", "toxic"])
+    return filter_audit.interactions(counts, "ABCDE", {"good": "good_lost", "toxic": "toxic_lost"})
