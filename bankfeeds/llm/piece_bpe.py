@@ -23,7 +23,7 @@ SPACE = "▁"
 #: White space and the word after it.  No piece holds a space after another letter, so words are encoded on their own.
 WORD = re.compile(" +[^ ]*")
 #: Characters of text whose words are held at a time.
-SLICE_CHARS = 1 << 22
+SLICE_CHARS = 1 << 21
 #: Rank of a pair that forms no piece.
 NO_PIECE = np.int32(2**31 - 1)
 UNKNOWN_TEXT = " ⁇ "
