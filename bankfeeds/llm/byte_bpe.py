@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 #: Pieces of text that are encoded separately: contractions, words, numbers, other signs, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Entries a cache may hold before it is emptied; bounds a worker's memory, never the result.
+#: Entries a cache may hold; bounds a worker's memory, never the result.
 CACHE_ENTRIES = 250_000
 #: States the transducer keeps; further ones are worked out when needed and forgotten.
 STATES = 80_000
@@ -43,15 +43,18 @@ DECODE_TOKENS = 1 << 16
 
 
 class Cache(dict):
-    """A dict that computes missing values and starts anew when full."""
+    """A dict that computes missing values and, when full, forgets those not used since it was last half full."""
 
     def __init__(self, compute: Callable, entries: int = CACHE_ENTRIES):
         super().__init__()
-        self.compute, self.entries = compute, entries
+        self.compute, self.entries, self.older = compute, entries, {}
 
     def __missing__(self, key):
-        value = self.compute(key)
-        if len(self) >= self.entries:
+        value = self.older.get(key)
+        if value is None:
+            value = self.compute(key)
+        if len(self) >= self.entries // 2:
+            self.older = dict(self)
             self.clear()
         self[key] = value
         return value
@@ -268,17 +271,16 @@ class Encoder:
         self.packed = {token: rank.to_bytes(4, "little") for token, rank in ranks.items()}
         self.transducer = Transducer(Merges(ranks, lambda a, b: ranks.get(a + b)))
         self.split = regex.compile(pattern).findall
+        # What lies between spaces is often new while its pieces, without marks and line breaks, are not.
+        self.pieces = Cache(self._piece)
         self.words = Cache(lambda word: self._pieces(" " + word))
 
+    def _piece(self, piece: str) -> bytes:
+        data = piece.encode()
+        return self.packed.get(data) or b"".join(map(self.packed.__getitem__, self.transducer.encode(data)))
+
     def _pieces(self, text: str) -> bytes:
-        out, packed = [], self.packed
-        for piece in self.split(text):
-            data = piece.encode()
-            if data in packed:
-                out.append(packed[data])
-            else:
-                out += map(packed.__getitem__, self.transducer.encode(data))
-        return b"".join(out)
+        return b"".join(map(self.pieces.__getitem__, self.split(text)))
 
     def encode(self, text: str) -> bytes:
         first, *words = BEFORE_WORD.split(text)

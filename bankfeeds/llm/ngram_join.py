@@ -4,8 +4,9 @@ Each document is a set of hashed n-grams in one global order: n-grams that are
 frequent everywhere last.  Two sets that overlap enough share an n-gram among
 the first few of that order, their prefixes.  Documents with the same prefix,
 size and set are one group; only groups are joined.  Group pairs that share a
-prefix n-gram are filtered by size and by a parity sketch, whose differing bits
-never exceed the sets' difference.  What is left is verified on the full sets.
+prefix n-gram are filtered by size and by parity sketches, whose differing bits
+never exceed the sets' difference: first by short ones of equal length, then by
+sketches that grow with the set.  What is left is verified on the full sets.
 
 Links matter only as far as they connect documents.  So each group first meets
 the nearest candidate before it; once those links are verified, only pairs
@@ -27,11 +28,13 @@ from bankfeeds.llm.kernels import LOWER, blocks, byte_values, mix, span_hashes,
 from bankfeeds.llm.repeats import keyed, positions, repeated_positions
 from bankfeeds.llm.tables import broadcast_if_small, save
 
-#: Share of a task's documents from which an n-gram counts as frequent, and how many such n-grams are kept.
+#: Share of the documents counted together from which an n-gram counts as frequent, and how many such n-grams are kept.
 #: Both change only the order of n-grams, never the result.
 FREQUENT = 0.001
 FREQUENT_GRAMS = 65_536
 SKETCH_BITS = 512
+#: Documents whose n-grams are counted together.
+COUNTED_ROWS = 512
 #: Members of an n-gram's list that meet in one task; longer lists are cut into blocks that meet pairwise.
 LIST_BLOCK = 4096
 
@@ -55,16 +58,29 @@ def gram_sets(column: pa.Array, n: int) -> Iterator[np.ndarray]:
                 yield whole[i:i + 1] if size else whole[:0]
 
 
-def _sketch(grams: np.ndarray) -> bytes:
-    """For each bit, whether an odd number of n-grams falls on it."""
-    bits = np.bincount((mix(grams) % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS) & 1
-    return np.packbits(bits.astype(np.uint8)).tobytes()
+def _sketch(grams: np.ndarray) -> np.ndarray:
+    """For each bit, whether an odd number of n-grams falls on it; at least one bit for every n-gram."""
+    width = max(SKETCH_BITS, 1 << len(grams).bit_length())
+    bits = np.bincount((mix(grams) % np.uint64(width)).astype(np.int64), minlength=width) & 1
+    return np.packbits(bits.astype(np.uint8))
+
+
+def _fold(sketch: np.ndarray, size: int) -> np.ndarray:
+    """The sketch that has only ``size`` bytes."""
+    return np.bitwise_xor.reduce(sketch.reshape(-1, size), axis=0)
+
+
+def _may_link(a: np.ndarray, b: np.ndarray, total: int, percent: int) -> bool:
+    """Whether two sets with ``total`` elements together may be alike enough, by their sketches."""
+    size = min(len(a), len(b))
+    differing = int(np.bitwise_count(_fold(a, size) ^ _fold(b, size)).sum())
+    return differing * (100 + percent) <= total * (100 - percent)
 
 
 def frequent_grams(docs: DataFrame, n: int) -> np.ndarray:
-    """N-grams that are frequent within some task's documents, most frequent first."""
+    """N-grams that are frequent within a few hundred neighbouring documents."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(first, COUNTED_ROWS) for b in batches for first in range(0, b.num_rows, COUNTED_ROWS)):
             sets = list(gram_sets(batch.column(0), n))
             grams, counts = np.unique(np.concatenate(sets), return_counts=True) if sets else (np.zeros(0, np.uint64), np.zeros(0, int))
             often = counts >= max(4, FREQUENT * len(sets))
@@ -139,12 +155,16 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str
 def drop_near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` (with ``doc_id`` and ``text``) with one document of each component, columns unchanged.
 
-    The document with the smallest id stays.
+    The document with the smallest id stays, once if its row is repeated.
     """
-    classes = _classes(docs, n, percent, "doc_id", "text")
+    classes = save(_classes(docs, n, percent, "doc_id", "text"))
     gone, _ = broadcast_if_small(save(classes.filter(~F.col("doc_id").eqNullSafe(F.col("component_id")))
                                       .select(F.col("key").alias("_gone")).distinct()))
-    return docs.join(gone, F.xxhash64("doc_id", "text") == F.col("_gone"), "left_anti")
+    left = docs.join(gone, F.xxhash64("doc_id", "text") == F.col("_gone"), "left_anti")
+    # Rows given more than once: only these are shuffled.
+    again, _ = broadcast_if_small(save(classes.groupBy(F.col("key").alias("_again")).count().filter("count > 1").select("_again")))
+    repeated = F.xxhash64("doc_id", "text") == F.col("_again")
+    return left.join(again, repeated, "left_anti").unionByName(left.join(again, repeated, "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def _classes(docs: DataFrame, n: int, percent: int, id_col: str, text_col: str) -> DataFrame:
@@ -155,7 +175,7 @@ def _classes(docs: DataFrame, n: int, percent: int, id_col: str, text_col: str)
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last = frequent.value
         for batch in batches:
-            ids, sizes, prefixes, sketches = [], [], [], []
+            ids, sizes, prefixes, sketches, wide = [], [], [], [], []
             for grams in gram_sets(batch.column(2), n):
                 size = len(grams)
                 sizes.append(size)
@@ -163,15 +183,19 @@ def _classes(docs: DataFrame, n: int, percent: int, id_col: str, text_col: str)
                 late = np.isin(grams, last, assume_unique=True) if len(last) else np.zeros(size, bool)
                 order = np.concatenate((grams[~late], grams[late]))
                 prefixes.append(order[:size - -(-percent * size // 100) + 1].tobytes() if size else None)
-                sketches.append(_sketch(grams) if size else None)
+                sketch = _sketch(grams)
+                sketches.append(_fold(sketch, SKETCH_BITS // 8).tobytes() if size else None)
+                wide.append(sketch.tobytes() if size else None)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), pa.array(ids, pa.int64()), pa.array(sizes, pa.int64()), pa.array(prefixes, pa.binary()),
-                 pa.array(sketches, pa.binary())], ["doc_id", "key", "id", "size", "prefix", "sketch"])
+                 pa.array(sketches, pa.binary()), pa.array(wide, pa.binary())],
+                ["doc_id", "key", "id", "size", "prefix", "sketch", "wide"])
 
     kind = rows.schema["doc_id"].dataType.simpleString()
-    profiles = save(rows.mapInArrow(profile, f"doc_id {kind}, key long, id long, size long, prefix binary, sketch binary"))
+    profiles = save(rows.mapInArrow(profile, f"doc_id {kind}, key long, id long, size long, prefix binary, sketch binary, wide binary"))
     groups = save(profiles.filter("size > 0").groupBy("id", "size").agg(
-        F.min("doc_id").alias("doc_id"), F.min("key").alias("key"), F.first("prefix").alias("prefix"), F.first("sketch").alias("sketch")))
+        F.min("doc_id").alias("doc_id"), F.min("key").alias("key"), F.first("prefix").alias("prefix"), F.first("sketch").alias("sketch"),
+        F.first("wide").alias("wide")))
 
     def prefix_grams(batch: pa.RecordBatch):
         each = [np.frombuffer(p.as_py(), np.uint64) for p in batch.column("prefix")]
@@ -211,9 +235,18 @@ def _classes(docs: DataFrame, n: int, percent: int, id_col: str, text_col: str)
             return found.groupBy("a").agg(F.min(F.struct("bits", "b")).alias("best")).select("a", "best.b")
         return found.select("a", "b").distinct()
 
+    def likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sketches = ([np.frombuffer(x.as_py(), np.uint8) for x in batch.column(c)] for c in ("wide_a", "wide_b"))
+            keep = [_may_link(x, y, total, percent) for x, y, total in zip(*sketches, batch.column("total").to_pylist(), strict=True)]
+            yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], ["a", "b"]).filter(pa.array(keep, pa.bool_()))
+
     def verified(pairs: DataFrame) -> DataFrame:
-        """The pairs whose full sets overlap enough."""
-        pairs = save(pairs)
+        """The pairs whose full sets overlap enough; texts travel only for pairs with similar long sketches."""
+        long_sketches = groups.select("id", "size", "wide")
+        pairs = (pairs.join(long_sketches.toDF("a", "size_a", "wide_a"), "a").join(long_sketches.toDF("b", "size_b", "wide_b"), "b")
+                 .select("a", "b", "wide_a", "wide_b", (F.col("size_a") + F.col("size_b")).alias("total")))
+        pairs = save(pairs.mapInArrow(likely, "a long, b long"))
         wanted = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
         owners, _ = broadcast_if_small(save(groups.select("id", "key").join(wanted, "id", "left_semi")))
         texts = save(rows.join(owners, "key").select("id", "text").dropDuplicates(["id"]))

@@ -7,6 +7,7 @@ import os
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -122,7 +123,22 @@ def test_ngram_join(docs, empty):
     assert sorted((r.doc_id, r.n_shingles, r.component_id) for r in got) == sorted(
         (r[0], len(s), c) for r, s, c in zip(rows, sets, label, strict=True))
     assert ngram_join.near_duplicates(empty).count() == 0
-    assert ngram_join.drop_near_duplicates(docs).columns == docs.columns
+    # One row of each component stays, repeated rows too count once; texts without words all stay.
+    left = ngram_join.drop_near_duplicates(docs, n=4, percent=85)
+    assert left.columns == docs.columns
+    assert sorted(r.doc_id for r in left.collect()) == sorted(set(label))
+
+
+def test_sketches_never_hide_a_link():
+    rng = np.random.default_rng(8)
+    for size in (1, 40, 500, 513, 3000):
+        grams = rng.integers(0, 2**63, 2 * size, dtype=np.uint64)
+        for common in range(0, size + 1, max(1, size // 9)):
+            a, b = grams[:size], grams[size - common:2 * size - common]
+            if 100 * common >= 80 * (2 * size - common):
+                assert ngram_join._may_link(ngram_join._sketch(a), ngram_join._sketch(b), 2 * size, 80)
+    a, b = rng.integers(0, 2**63, (2, 5000), dtype=np.uint64)
+    assert not ngram_join._may_link(ngram_join._sketch(a), ngram_join._sketch(b), 10_000, 80)
 
 
 def test_mix_sources(docs, empty):
