@@ -28,13 +28,14 @@ from bankfeeds.llm.kernels import LOWER, blocks, byte_values, mix, span_hashes,
 from bankfeeds.llm.repeats import keyed, positions, repeated_positions
 from bankfeeds.llm.tables import broadcast_if_small, save
 
-#: Share of the documents counted together from which an n-gram counts as frequent, and how many such n-grams are kept.
+#: Share of a batch's documents from which an n-gram counts as frequent, and how many such n-grams are kept.
 #: Both change only the order of n-grams, never the result.
-FREQUENT = 0.001
-FREQUENT_GRAMS = 65_536
+FREQUENT = 0.0005
+FREQUENT_GRAMS = 1 << 17
 SKETCH_BITS = 512
-#: Documents whose n-grams are counted together.
+#: Documents whose n-grams are sorted at once, and n-grams counted beyond which those met once are forgotten.
 COUNTED_ROWS = 512
+COUNTED_GRAMS = 1 << 20
 #: Members of an n-gram's list that meet in one task; longer lists are cut into blocks that meet pairwise.
 LIST_BLOCK = 4096
 
@@ -77,15 +78,27 @@ def _may_link(a: np.ndarray, b: np.ndarray, total: int, percent: int) -> bool:
     return differing * (100 + percent) <= total * (100 - percent)
 
 
+def _batch_counts(column: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """N-grams and how many of the column's texts hold each; some of those met once may be missing."""
+    grams, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    for first in range(0, len(column), COUNTED_ROWS):
+        sets = list(gram_sets(column.slice(first, COUNTED_ROWS), n))
+        found, place = np.unique(np.concatenate([grams, *sets]), return_inverse=True)
+        weights = np.ones(len(place))
+        weights[:len(counts)] = counts
+        grams, counts = found, np.bincount(place, weights, len(found)).astype(np.int64)
+        if len(grams) > COUNTED_GRAMS:
+            grams, counts = grams[counts > 1], counts[counts > 1]
+    return grams, counts
+
+
 def frequent_grams(docs: DataFrame, n: int) -> np.ndarray:
-    """N-grams that are frequent within a few hundred neighbouring documents."""
+    """N-grams that are frequent within some batch of documents."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (b.slice(first, COUNTED_ROWS) for b in batches for first in range(0, b.num_rows, COUNTED_ROWS)):
-            sets = list(gram_sets(batch.column(0), n))
-            grams, counts = np.unique(np.concatenate(sets), return_counts=True) if sets else (np.zeros(0, np.uint64), np.zeros(0, int))
-            often = counts >= max(4, FREQUENT * len(sets))
-            yield pa.RecordBatch.from_arrays([pa.array(grams[often].view(np.int64)), pa.array(counts[often].astype(np.int64))],
-                                             ["gram", "documents"])
+        for batch in batches:
+            grams, counts = _batch_counts(batch.column(0), n)
+            often = counts >= max(4, FREQUENT * batch.num_rows)
+            yield pa.RecordBatch.from_arrays([pa.array(grams[often].view(np.int64)), pa.array(counts[often])], ["gram", "documents"])
 
     counted = docs.select("text").mapInArrow(count, "gram long, documents long").groupBy("gram").agg(F.sum("documents").alias("documents"))
     top = counted.orderBy(F.desc("documents"), "gram").limit(FREQUENT_GRAMS).select("gram").collect()

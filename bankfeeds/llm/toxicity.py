@@ -149,6 +149,16 @@ def fit_chain(docs: DataFrame, labels: DataFrame, categories: list[str], sample_
     return chain
 
 
+def _probabilities(chain: list[Linear], texts: pa.Array) -> np.ndarray:
+    """A row for each text and a column for each model; 0 for texts without words."""
+    found = np.zeros((len(texts), len(chain)))
+    for i, cells in enumerate(word_features(texts)):
+        if len(cells):
+            for k, model in enumerate(chain):
+                found[i, k] = _sigmoid(model.odds(cells, found[i, :k]))
+    return found
+
+
 def score(docs: DataFrame, chain: list[Linear], categories: list[str], text_col: str = "text") -> DataFrame:
     """``docs`` with a probability (double) for each category, under the category's name.
 
@@ -164,12 +174,8 @@ def score(docs: DataFrame, chain: list[Linear], categories: list[str], text_col:
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = shared.value
         for batch in batches:
-            found = np.zeros((batch.num_rows, len(categories)))
-            for i, cells in enumerate(word_features(batch.column(at))):
-                if len(cells):
-                    for k, model in enumerate(own):
-                        found[i, k] = _sigmoid(model.odds(cells, found[i, :k]))
-            yield pa.RecordBatch.from_arrays([*batch.columns, *[pa.array(found[:, k]) for k in range(len(categories))]], names)
+            found = _probabilities(own, batch.column(at)) if own else np.zeros((batch.num_rows, len(categories)))
+            yield pa.RecordBatch.from_arrays([*batch.columns, *map(pa.array, found.T)], names)
 
     rows = docs.select(*kept)
     schema = StructType([*rows.schema.fields, *[StructField(c, DoubleType()) for c in categories]])
@@ -179,5 +185,12 @@ def score(docs: DataFrame, chain: list[Linear], categories: list[str], text_col:
 def drop_toxic(docs: DataFrame, chain: list[Linear], categories: list[str], category: str = "toxic",
                threshold: float = 0.3) -> DataFrame:
     """``docs`` without the rows whose ``category`` has probability ``threshold`` or more, columns unchanged."""
-    held = docs.select(F.struct(*docs.columns).alias("document"), F.col("text"))
-    return score(held, chain, categories).filter(F.col(category) < threshold).select("document.*")
+    if not chain:
+        return docs
+    shared, wanted = docs.sparkSession.sparkContext.broadcast(chain), categories.index(category)
+
+    def probability(texts: pa.Array) -> pa.Array:
+        return pa.array(_probabilities(shared.value, texts)[:, wanted])
+
+    # Only the text goes to the Python workers, and one number comes back.
+    return docs.filter(F.arrow_udf(probability, "double")(F.coalesce("text", F.lit(""))) < threshold)
