@@ -7,67 +7,32 @@ transaction table.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bankfeeds.functions.accounts import iban_normalized, iban_valid
 from bankfeeds.functions.dates import month_start, utc_date
 from bankfeeds.functions.text import fold_key
 from bankfeeds.operators.latest import latest_per_key, merge_snapshot
-from bankfeeds.plans.exports import (
-    flat_plaid_accounts, flat_plaid_transactions, flat_tink_accounts, flat_tink_transactions)
+from bankfeeds.plans.current import (
+    SNAPSHOT_COLUMNS, TRANSACTION_COLUMNS, current_accounts, current_transactions, latest_accounts, latest_transactions,
+    tink_transactions)
+from bankfeeds.plans.exports import flat_plaid_accounts, flat_tink_accounts
 from bankfeeds.plans.feeds import envelopes, institutions
-from bankfeeds.runtime import cut_lineage, work_path
+from bankfeeds.runtime import work_path
 
-SNAPSHOT_COLUMNS = ["provider", "source_id", "account_id", "name", "type", "balance", "currency",
-                    "run_id", "fetched_at"]
-
-TRANSACTION_COLUMNS = ["institution_id", "transaction_id", "account_id", "amount", "date",
-                       "pending", "merchant_name", "name", "category", "transaction_type",
-                       "payment_channel", "pending_transaction_id", "run_id", "fetched_at"]
-
-
-def account_states(env: DataFrame, inst: DataFrame) -> DataFrame:
-    """Every fetched account state of both providers, one row per record."""
-    plaid, _ = flat_plaid_accounts(env, inst)
-    tink, _ = flat_tink_accounts(env, inst)
-    p = plaid.select(F.lit("plaid").alias("provider"), F.col("institution_id").alias("source_id"),
-                     "account_id", "name", "type", F.col("balances_current").alias("balance"),
-                     F.col("iso_currency_code").alias("currency"), "run_id", "fetched_at")
-    t = tink.select(F.lit("tink").alias("provider"), "source_id", F.col("id").alias("account_id"),
-                    "name", "type", "balance", "currency", "run_id", "fetched_at")
-    return p.unionByName(t)
-
-
-def latest_accounts(env: DataFrame, inst: DataFrame) -> DataFrame:
-    """Newest state per (source_id, account_id); ties go to the greater run."""
-    return latest_per_key(account_states(env, inst), ["source_id", "account_id"],
-                          ["fetched_at", "run_id"]).select(*SNAPSHOT_COLUMNS)
-
-
-def accounts_latest_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge the newest state of every account into the snapshot table."""
+def accounts_latest_snapshot(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
+    """Merge the newest state of every account into the snapshot table at path ``table`` (a new one by default)."""
     incoming = latest_accounts(envelopes(spark, tables_dir), institutions(spark, tables_dir))
-    table = work_path(spark, "accounts_latest_snapshot")
+    table = table or work_path(spark, "accounts_latest_snapshot")
     return merge_snapshot(spark, table, incoming, ["source_id", "account_id"],
                           ["fetched_at", "run_id"])
 
 
-def latest_transactions(env: DataFrame, inst: DataFrame) -> DataFrame:
-    """Newest row per (institution_id, transaction_id) of the Plaid export.
-
-    Keeps the record's currency code, which the CSV export leaves out.
-    """
-    flat, _ = flat_plaid_transactions(env, inst)
-    cols = [*TRANSACTION_COLUMNS, "row_pos", "iso_currency_code"]
-    return latest_per_key(flat.select(*cols), ["institution_id", "transaction_id"],
-                          ["fetched_at", "run_id", "row_pos"])
-
-
-def transactions_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge the newest fetch of every Plaid transaction into the current table."""
+def transactions_upsert(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
+    """Merge the newest fetch of every Plaid transaction into the table at path ``table`` (a new one by default)."""
     incoming = latest_transactions(envelopes(spark, tables_dir), institutions(spark, tables_dir))
-    table = work_path(spark, "transactions_upsert")
+    table = table or work_path(spark, "transactions_upsert")
     merged = merge_snapshot(spark, table, incoming, ["institution_id", "transaction_id"],
                             ["fetched_at", "run_id", "row_pos"])
     return merged.select(*TRANSACTION_COLUMNS)
@@ -86,24 +51,20 @@ def dashboard_account_summary(spark: SparkSession, tables_dir: str) -> DataFrame
                          F.col("fetched_at").alias("as_of"))
 
 
-def unified(env: DataFrame, inst: DataFrame) -> DataFrame:
+def unified(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Plaid and Tink transactions in one table, spending negative."""
-    plaid = latest_transactions(env, inst).select(
+    plaid = current_transactions(spark, tables_dir).select(
         F.lit("plaid").alias("provider"), F.col("institution_id").alias("source_id"), "run_id",
         "account_id", "transaction_id", "date", (-F.col("amount")).alias("amount"),
         F.col("iso_currency_code").alias("currency"), F.col("name").alias("description"),
         "pending")
-    tink_flat, _ = flat_tink_transactions(env, inst)
-    tink = tink_flat.select(
-        F.lit("tink").alias("provider"), "source_id", "run_id",
-        F.col("accountId").alias("account_id"), F.col("id").alias("transaction_id"), "date",
-        "amount", "currency", "description", (F.col("status") == "PENDING").alias("pending"))
+    tink = tink_transactions(spark, tables_dir).withColumn("provider", F.lit("tink"))
     return plaid.unionByName(tink)
 
 
 def unified_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One transaction table across providers with a common sign convention."""
-    return unified(envelopes(spark, tables_dir), institutions(spark, tables_dir))
+    return unified(spark, tables_dir)
 
 
 def _inputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -112,7 +73,7 @@ def _inputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]
 
 def account_activity_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per account: count, first and last date, money in and out, pending."""
-    tx = unified(*_inputs(spark, tables_dir)).filter(F.col("account_id").isNotNull())
+    tx = unified(spark, tables_dir).filter(F.col("account_id").isNotNull())
     a = F.col("amount")
     zero = F.lit(0).cast("decimal(38,6)")
     return tx.groupBy("provider", "source_id", "account_id").agg(
@@ -122,21 +83,17 @@ def account_activity_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.coalesce(F.sum(F.when(a < 0, a)), zero).cast("decimal(38,6)").alias("money_out"))
 
 
-def _snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return latest_accounts(*_inputs(spark, tables_dir))
-
-
 def currency_balance_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accounts and summed current balance per provider and currency."""
     b = F.col("balance")
-    return _snapshot(spark, tables_dir).groupBy("provider", "currency").agg(
+    return current_accounts(spark, tables_dir).groupBy("provider", "currency").agg(
         F.count(F.lit(1)).alias("n_accounts"), F.count(b).alias("n_with_balance"),
         F.sum(b).cast("decimal(38,6)").alias("total"), F.count_if(b < 0).alias("negative"))
 
 
 def overdraft_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accounts whose newest balance is below zero (not credit or loan debt)."""
-    snap = _snapshot(spark, tables_dir)
+    snap = current_accounts(spark, tables_dir)
     owed = (F.col("provider") == "plaid") & F.col("type").isin("credit", "loan")
     return (snap.filter(F.col("balance").isNotNull() & (F.col("balance") < 0)
                         & ~F.coalesce(owed, F.lit(False)))
@@ -145,9 +102,8 @@ def overdraft_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dormant_accounts(spark: SparkSession, tables_dir: str, days: int = 90) -> DataFrame:
     """Accounts with no transaction in the ``days`` before their newest fetch."""
-    env, inst = _inputs(spark, tables_dir)
-    snap = latest_accounts(env, inst)
-    last = unified(env, inst).groupBy("source_id", "account_id").agg(
+    snap = current_accounts(spark, tables_dir)
+    last = unified(spark, tables_dir).groupBy("source_id", "account_id").agg(
         F.max("date").alias("last_date"))
     joined = snap.join(last, ["source_id", "account_id"], "left").withColumn(
         "as_of", utc_date(F.col("fetched_at")))
@@ -157,7 +113,7 @@ def dormant_accounts(spark: SparkSession, tables_dir: str, days: int = 90) -> Da
 
 def spending(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Settled Plaid spending rows of the current table, with merchant key."""
-    tx = latest_transactions(*_inputs(spark, tables_dir))
+    tx = current_transactions(spark, tables_dir)
     return (tx.filter((F.col("pending") == F.lit(False)) & F.col("date").isNotNull()
                       & (F.col("amount") > 0))
             .withColumn("merchant", fold_key(F.col("merchant_name"))))
@@ -197,11 +153,8 @@ def category_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def pending_resolution(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The settled view: pending rows replaced by a posted row are dropped.
-
-    The current table is read by three joins, so it is materialised once.
-    """
-    tx = cut_lineage(latest_transactions(*_inputs(spark, tables_dir)))
+    """The settled view: pending rows replaced by a posted row are dropped."""
+    tx = current_transactions(spark, tables_dir)
     replacements = (tx.filter((F.col("pending") == F.lit(False))
                               & (F.col("pending_transaction_id") != ""))
                     .select("institution_id",
@@ -222,7 +175,7 @@ def pending_resolution(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def duplicate_transaction_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of distinct transactions that look alike, for review."""
-    tx = unified(*_inputs(spark, tables_dir))
+    tx = unified(spark, tables_dir)
     tink_latest = Window.partitionBy("source_id", "transaction_id")
     tx = (tx.withColumn("_max_run", F.when(F.col("provider") == "tink",
                                            F.max("run_id").over(tink_latest)))
@@ -259,7 +212,7 @@ def approx_distinct_merchants(spark: SparkSession, tables_dir: str,
 def approx_spend_quantiles(spark: SparkSession, tables_dir: str,
                            accuracy: int = 10000) -> DataFrame:
     """Estimated median, 90th and 99th percentile of spend per provider and currency."""
-    tx = unified(*_inputs(spark, tables_dir)).filter(F.col("amount") < 0).withColumn(
+    tx = unified(spark, tables_dir).filter(F.col("amount") < 0).withColumn(
         "spend", -F.col("amount"))
     q = F.percentile_approx("spend", [0.5, 0.9, 0.99], accuracy)
     return (tx.groupBy("provider", "currency").agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
@@ -276,7 +229,7 @@ def approx_top_merchants(spark: SparkSession, tables_dir: str, share: float = 0.
     """
     rows = _merchant_rows(spark, tables_dir)
     per_merchant = rows.groupBy("institution_id", "merchant").agg(F.count(F.lit(1)).alias("_c"))
-    totals = per_merchant.withColumn("_n", F.sum("_c").over(Window.partitionBy("institution_id")))
+    totals = per_merchant.join(rows.groupBy("institution_id").agg(F.count(F.lit(1)).alias("_n")), "institution_id")
     return (totals.withColumn("share", F.col("_c") / F.col("_n"))
             .filter(F.col("_c") >= F.lit(share) * F.col("_n"))
             .select("institution_id", "merchant", "share"))

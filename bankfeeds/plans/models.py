@@ -10,8 +10,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bankfeeds.plans.accounts import latest_transactions
-from bankfeeds.plans.feeds import envelopes, institutions
+from bankfeeds.plans.current import current_transactions
 from bankfeeds.runtime import cut_lineage
 
 
@@ -42,7 +41,7 @@ def category_pipeline(smoothing: float = 0.5) -> Pipeline:
 
 def transaction_category_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train on labelled transactions, predict held-out ones (ids ending in a digit)."""
-    tx = latest_transactions(envelopes(spark, tables_dir), institutions(spark, tables_dir))
+    tx = current_transactions(spark, tables_dir)
     labelled = (tx.filter(F.coalesce(F.col("category"), F.lit("")) != "")
                 .withColumn("label", F.substring_index("category", "|", 1)))
     # Fitting passes over the data once per stage; materialise it once.
