@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bankfeeds.functions.text import fold_key
-from bankfeeds.operators.graph import connected_components
 from bankfeeds.runtime import cut_lineage
 
 #: Letters with accents and the plain letters read for them.
@@ -21,6 +20,8 @@ ACCENTED, PLAIN = "áàâäãåąéèêëęíìîïóòôöõøúùûüçćñń
 PAYMENT_CODES = ["pos", "dd", "so", "card", "visa", "debit", "purchase", "payment to", "direct debit", "contactless", "sq", "paypal"]
 #: Legal forms, after the name.
 LEGAL_FORMS = ["ltd", "limited", "co", "company", "corp", "inc", "llc", "llp", "plc", "gmbh", "ag", "bv", "sarl", "oy", "ab"]
+#: Words that precede at least this many known merchants are payment codes too, in whatever language.
+CODE_WORDS, CODE_MERCHANTS = 3, 20
 #: Most words of a name that providers know.
 NAME_WORDS = 6
 #: Letters from which a name may hold a typing error, and how many times rarer than the right name it must be.
@@ -41,6 +42,18 @@ def merchant_key(text: Column) -> Column:
     return F.when(name != "", name).otherwise(folded)
 
 
+def _without_codes(names: DataFrame) -> DataFrame:
+    """``names`` less the leading words that precede many merchants known from providers."""
+    words = F.split("name", " ")
+    leads = (names.select("name").distinct().withColumn("k", F.explode(F.sequence(F.lit(1), F.lit(CODE_WORDS)))).filter(F.size(words) > F.col("k"))
+             .select("name", F.array_join(F.slice(words, 1, F.col("k")), " ").alias("lead"),
+                     F.array_join(F.slice(words, F.col("k") + 1, F.size(words)), " ").alias("rest")))
+    known = names.filter("named").select(F.col("name").alias("rest")).distinct()
+    codes = leads.join(known, "rest").groupBy("lead").count().filter(F.col("count") >= CODE_MERCHANTS).select("lead")
+    rests = leads.join(codes, "lead").groupBy("name").agg(F.max_by("rest", F.length("lead")).alias("rest"))
+    return names.join(rests, "name", "left").withColumn("name", F.coalesce("rest", "name")).drop("rest")
+
+
 def _known_names(names: DataFrame) -> DataFrame:
     """For each name, the longest name known from providers with which it starts, or itself."""
     known = names.filter("named").select(F.col("name").alias("known")).distinct()
@@ -75,15 +88,16 @@ def resolve_merchants(spellings: DataFrame) -> DataFrame:
 
     ``spellings`` has ``text``, ``n`` (its number of rows) and ``named``: whether
     the text is a merchant's name from a provider and not a free description.
-    ``merchant`` is the most frequent of the names brought together.  Null and
+    ``merchant`` is the name that others are misspellings of.  Null and
     blank texts are left out.  Only distinct texts are compared, so a merchant
     with a large share of all rows weighs no more than any other.
     """
     texts = spellings.groupBy("text").agg(F.sum("n").alias("n"), F.max("named").alias("named")).withColumn(
         "name", merchant_key(F.col("text"))).filter("name != ''")
-    named = cut_lineage(_known_names(texts).select("text", "n", F.col("known").alias("name")))
+    named = cut_lineage(_known_names(cut_lineage(_without_codes(cut_lineage(texts)))).select("text", "n", F.col("known").alias("name")))
     names = named.groupBy("name").agg(F.sum("n").alias("n"))
-    groups = connected_components(names.select(F.col("name").alias("node")), cut_lineage(_typing_errors(names)))
-    members = groups.withColumnRenamed("node", "name").join(names, "name")
-    merchants = members.groupBy("component").agg(F.max_by("name", F.struct("n", "name")).alias("merchant"))
-    return named.join(members.join(merchants, "component").select("name", "merchant"), "name").select("text", "merchant")
+    links = cut_lineage(_typing_errors(names))
+    # A misspelling may lead to a misspelling of something yet more frequent; each round doubles the steps followed.
+    for _ in range(3):
+        links = links.join(links.toDF("dst", "next"), "dst", "left").select("src", F.coalesce("next", "dst").alias("dst"))
+    return named.join(links.withColumnRenamed("src", "name"), "name", "left").select("text", F.coalesce("dst", "name").alias("merchant"))

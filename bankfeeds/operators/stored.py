@@ -16,16 +16,16 @@ from pyspark.sql import DataFrame, SparkSession
 from bankfeeds.operators.latest import latest_per_key
 from bankfeeds.runtime import work_path
 
-#: Buckets of every stored table; tables join without a shuffle only if they have equally many.
-BUCKETS = 64
 
-
-def store(name: str, rows: DataFrame, bucket_by: list[str], sort_by: list[str], buckets: int = BUCKETS) -> DataFrame:
+def store(name: str, rows: DataFrame, bucket_by: list[str], sort_by: list[str], buckets: int | None = None) -> DataFrame:
     """Write ``rows`` as the newest version of table ``name`` and return the table.
 
-    Rows are shuffled once, to one file for each bucket.
+    Rows are shuffled once, to one file for each bucket.  Tables join without a
+    shuffle only if they have equally many buckets, by default as many as the
+    session has shuffle partitions.
     """
     spark, version = rows.sparkSession, f"{name}_{uuid.uuid4().hex}"
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     (rows.repartition(buckets, *bucket_by).write.format("parquet").bucketBy(buckets, *bucket_by).sortBy(*sort_by)
      .option("path", work_path(spark, name)).saveAsTable(version))
     spark.sql(f"CREATE OR REPLACE VIEW `{name}` AS SELECT * FROM `{version}`")
@@ -33,7 +33,7 @@ def store(name: str, rows: DataFrame, bucket_by: list[str], sort_by: list[str],
 
 
 def upsert(name: str, incoming: DataFrame, key: list[str], order: list[str], bucket_by: list[str],
-           sort_by: list[str], buckets: int = BUCKETS) -> DataFrame:
+           sort_by: list[str], buckets: int | None = None) -> DataFrame:
     """Merge ``incoming`` into table ``name``, made if it isn't there, and return the table.
 
     Of all rows with a key, stored and new, the one with the greatest ``order``

@@ -32,6 +32,15 @@ def test_spellings_meet_and_merchants_stay_apart(spark):
     assert resolve_merchants(got.limit(0).selectExpr("text", "1L as n", "true as named")).count() == 0
 
 
+def test_payment_codes_of_any_language(spark):
+    shops = [f"{a} {b}" for a in ("red", "blue", "old", "new", "big") for b in ("bread", "shoes", "flowers", "tools", "lamps")]
+    rows = [(shop, 50, True) for shop in shops] + [(f"Zahlung an {shop}", 3, False) for shop in shops] + [
+        ("zahlung an unknown shop", 1, False), ("lamps", 1, False)]
+    got = {r.text: r.merchant for r in resolve_merchants(spark.createDataFrame(rows, "text string, n long, named boolean")).collect()}
+    assert all(got[shop] == got[f"Zahlung an {shop}"] == shop for shop in shops)
+    assert got["zahlung an unknown shop"] == "unknown shop"
+
+
 def test_every_row_is_counted_under_one_merchant(spark):
     tables = data_dir("sf0.001")
     got = merchant_resolution(spark, tables)
