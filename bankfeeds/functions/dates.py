@@ -64,6 +64,17 @@ def parse_statement_date(text: Column, stripped: bool = False) -> Column:
             .when(t.rlike("[A-Za-z]"), F.coalesce(*groups["words"])))
 
 
+def parse_open_date(text: Column, day_first: bool) -> Column:
+    """A date written as two short numbers and a year, with the day or the month first; else null.
+
+    Years have four digits, or two after slashes.
+    """
+    t = strip_unicode(text)
+    first, second = ("d", "M") if day_first else ("M", "d")
+    return F.coalesce(*[F.when(t.rlike(guard), F.try_to_date(t, f"{first}{mark}{second}{mark}{year}")) for guard, mark, year in [
+        (r"^\d{1,2}/\d{1,2}/\d{4}$", "/", "yyyy"), (r"^\d{1,2}-\d{1,2}-\d{4}$", "-", "yyyy"), (r"^\d{1,2}/\d{1,2}/\d{2}$", "/", "yy")]])
+
+
 def parse_day_first(text: Column) -> Column:
     """Purchase dates: ``dd/MM/yyyy``, else ``yyyy-MM-dd``; anything else null."""
     t = strip_unicode(text)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from bankfeeds.functions.accounts import account_mask, account_number, pseudonym_columns
 from bankfeeds.functions.amounts import CENTS, round_cents
-from bankfeeds.functions.dates import month_start
+from bankfeeds.functions.dates import month_start, parse_open_date
 from bankfeeds.operators.ordering import value_before
 from bankfeeds.operators.statements import (
     batch_accounts, batch_balances as summarize_batches, cap_lines, clean_lines, file_info,
@@ -150,6 +150,29 @@ FROM statement_lines
 """
 
 
+def statement_date_order(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Posting dates read with the day or the month first, as the whole statement does."""
+    return in_statement_order(_lines(spark, tables_dir)).select(*KEY, "posted_date", "date_order")
+
+
+def in_statement_order(lines: DataFrame) -> DataFrame:
+    """Lines with ``posted_date`` and ``date_order``, which is null where a statement doesn't settle it.
+
+    A date such as 04/13/2024 can only be read one way and votes for it; the
+    order with more votes decides how 03/04/2024 is read on all lines of the
+    statement.  Votes are summed before they are shuffled, whatever a
+    statement's size.
+    """
+    text = F.col("posted_transactions_date")
+    read = with_posted_date(lines).withColumns({"_day": parse_open_date(text, True), "_month": parse_open_date(text, False)})
+    vote = F.when(F.col("_month").isNull(), 1).otherwise(0) - F.when(F.col("_day").isNull(), 1).otherwise(0)
+    votes = read.groupBy("statement_id").agg(F.sum(vote).alias("_votes"))
+    order = F.when(F.col("_votes") > 0, "day_first").when(F.col("_votes") < 0, "month_first")
+    settled = F.when(F.col("date_order") == "day_first", F.col("_day")).when(F.col("date_order") == "month_first", F.col("_month"))
+    return (read.join(votes, "statement_id").withColumn("date_order", order)
+            .withColumn("posted_date", F.coalesce(settled, "posted_date")).drop("_day", "_month", "_votes"))
+
+
 def merge_descriptions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One description per line from its three parts, null-like parts dropped."""
     return with_description(_lines(spark, tables_dir)).select(*KEY, "description")
