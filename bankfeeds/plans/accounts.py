@@ -15,7 +15,7 @@ from bankfeeds.functions.dates import month_start, utc_date
 from bankfeeds.functions.text import fold_key
 from bankfeeds.operators.latest import latest_per_key, merge_snapshot
 from bankfeeds.plans.current import (
-    SNAPSHOT_COLUMNS, TRANSACTION_COLUMNS, current_accounts, current_transactions, latest_accounts, latest_transactions,
+    TRANSACTION_COLUMNS, current_accounts, current_transactions, latest_accounts, latest_transactions,
     tink_transactions)
 from bankfeeds.plans.exports import flat_plaid_accounts, flat_tink_accounts
 from bankfeeds.plans.feeds import envelopes, institutions

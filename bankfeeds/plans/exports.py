@@ -107,19 +107,10 @@ def flat_tink_transactions(env: DataFrame, inst: DataFrame | None, once: bool =
     return tink_transaction_columns(records), rejected
 
 
-def flat_plaid_transactions(env: DataFrame, inst: DataFrame, years: int = 2,
-                            page_size: int = PAGE_SIZE) -> tuple[DataFrame, DataFrame]:
-    """Transactions of the kept pages, inside the trailing window.
-
-    Bodies are parsed once (``parse_kind``); pages are assembled from the
-    page metadata of that parse, and records of pages after a gap, a failure
-    or a short page are dropped before any date filtering.
-    """
-    parsed = parse_kind(env, "plaid_transactions", institutions=inst)
-    kept = (mark_kept_pages(parsed.pages, page_size)
-            .filter("kept").select("run_id", "source_id", "page_offset"))
+def plaid_transaction_columns(records: DataFrame, years: int = 2) -> DataFrame:
+    """Plaid records as transactions, those dated within ``years`` before their fetch."""
     r = F.col("rec")
-    flat = (parsed.records.join(kept, ["run_id", "source_id", "page_offset"], "left_semi")
+    return (records
             .select("run_id", (F.col("page_offset") + F.col("pos")).alias("row_pos"),
                     F.col("source_id").alias("institution_id"), r.account_id.alias("account_id"),
                     r.transaction_id.alias("transaction_id"), r.amount.alias("amount"),
@@ -133,6 +124,21 @@ def flat_plaid_transactions(env: DataFrame, inst: DataFrame, years: int = 2,
                     utc_date(F.col("fetched_at")).alias("_as_of"))
             .filter(in_trailing_window("date", "_as_of", years))
             .drop("_as_of"))
+
+
+def flat_plaid_transactions(env: DataFrame, inst: DataFrame, years: int = 2,
+                            page_size: int = PAGE_SIZE) -> tuple[DataFrame, DataFrame]:
+    """Transactions of the kept pages, inside the trailing window.
+
+    Bodies are parsed once (``parse_kind``); pages are assembled from the
+    page metadata of that parse, and records of pages after a gap, a failure
+    or a short page are dropped before any date filtering.
+    """
+    parsed = parse_kind(env, "plaid_transactions", institutions=inst)
+    kept = (mark_kept_pages(parsed.pages, page_size)
+            .filter("kept").select("run_id", "source_id", "page_offset"))
+    flat = plaid_transaction_columns(
+        parsed.records.join(kept, ["run_id", "source_id", "page_offset"], "left_semi"), years)
     return flat, parsed.rejected
 
 

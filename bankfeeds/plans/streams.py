@@ -1,8 +1,7 @@
 """Streaming jobs run over the saved envelope table.
 
 Each job streams ``api_responses`` from the tables folder, processes
-everything available, then runs a second time with nothing new (which must
-add nothing) and returns the resulting table.
+everything available and returns the resulting table.
 """
 
 from __future__ import annotations
@@ -10,36 +9,45 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bankfeeds.plans.accounts import SNAPSHOT_COLUMNS
+from bankfeeds.plans.current import SNAPSHOT_COLUMNS
 from bankfeeds.plans.documents import document_summary
-from bankfeeds.plans.exports import TINK_TRANSACTION_COLUMNS
+from bankfeeds.plans.exports import PLAID_TRANSACTION_COLUMNS, TINK_TRANSACTION_COLUMNS
 from bankfeeds.plans.feeds import institutions
 from bankfeeds.runtime import load_table, work_path
 from bankfeeds.streaming import envelopes as st
+from bankfeeds.streaming import pages
 from bankfeeds.streaming import statements as sst
 
-_GLOB = "api_responses.parquet"
 
-
-def _twice(start) -> None:
-    for _ in range(2):
-        st.run_available(start())
+def _responses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return st.envelope_stream(spark, *st.files_of(spark, f"{tables_dir.rstrip('/')}/api_responses.parquet"))
 
 
 def ingest_new_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream envelopes, flatten Tink transactions, append to a table."""
     root = work_path(spark, "ingest_new_responses")
     inst = institutions(spark, tables_dir)
-    _twice(lambda: st.ingest_new_responses(st.envelope_stream(spark, tables_dir, _GLOB), inst,
+    st.run_available(st.ingest_new_responses(_responses(spark, tables_dir), inst,
                                            f"{root}/table", f"{root}/rejected",
                                            f"{root}/checkpoint"))
     return spark.read.parquet(f"{root}/table").select(*TINK_TRANSACTION_COLUMNS)
 
 
+def stream_plaid_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream pages of Plaid transactions, in any order, into one table."""
+    root = work_path(spark, "stream_plaid_transactions")
+    # Waiting pages are kept in RocksDB; only this session's streams are set up for it.
+    session = spark.newSession()
+    session.conf.set(pages.STATE_STORE, pages.ROCKSDB)
+    pages.append_transactions(_responses(session, tables_dir), institutions(session, tables_dir),
+                              f"{root}/table", f"{root}/checkpoint").awaitTermination()
+    return spark.read.parquet(f"{root}/table").select(*PLAID_TRANSACTION_COLUMNS)
+
+
 def stream_response_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream envelopes and keep one copy of every request."""
     root = work_path(spark, "stream_response_dedup")
-    _twice(lambda: st.stream_response_dedup(st.envelope_stream(spark, tables_dir, _GLOB),
+    st.run_available(st.stream_response_dedup(_responses(spark, tables_dir),
                                             f"{root}/table", f"{root}/checkpoint"))
     return spark.read.parquet(f"{root}/table")
 
@@ -47,7 +55,7 @@ def stream_response_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_ingest_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running per-kind, per-source counts of streamed envelopes."""
     root = work_path(spark, "stream_ingest_counts")
-    _twice(lambda: st.stream_ingest_counts(st.envelope_stream(spark, tables_dir, _GLOB),
+    st.run_available(st.stream_ingest_counts(_responses(spark, tables_dir),
                                            f"{root}/table", f"{root}/checkpoint"))
     return st.read_counts(spark, f"{root}/table").select(
         "kind", "source_id", "responses", "failed", "records")
@@ -57,7 +65,7 @@ def stream_accounts_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream account responses into the latest-state snapshot table."""
     root = work_path(spark, "stream_accounts_upsert")
     inst = institutions(spark, tables_dir)
-    _twice(lambda: st.stream_accounts_upsert(st.envelope_stream(spark, tables_dir, _GLOB), inst,
+    st.run_available(st.stream_accounts_upsert(_responses(spark, tables_dir), inst,
                                              f"{root}/table", f"{root}/checkpoint"))
     snap = st.current_snapshot(spark, f"{root}/table")
     if snap is None:
@@ -71,7 +79,7 @@ def stream_statement_documents(spark: SparkSession, tables_dir: str) -> DataFram
     """Stream uploaded statement lines into account documents."""
     root = work_path(spark, "stream_statement_documents")
     files = load_table(spark, tables_dir, "statement_files")
-    _twice(lambda: sst.stream_statement_documents(
-        sst.statement_stream(spark, tables_dir, "statement_lines.parquet"), files,
+    st.run_available(sst.stream_statement_documents(
+        sst.statement_stream(spark, *st.files_of(spark, f"{tables_dir.rstrip('/')}/statement_lines.parquet")), files,
         f"{root}/documents", f"{root}/checkpoint"))
     return document_summary(sst.read_documents(spark, f"{root}/documents"))

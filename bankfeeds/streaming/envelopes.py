@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bankfeeds.operators.latest import _fs, latest_per_key, merge_snapshot, read_snapshot
-from bankfeeds.plans.accounts import SNAPSHOT_COLUMNS, account_states
+from bankfeeds.plans.current import SNAPSHOT_COLUMNS, account_states
 from bankfeeds.plans.exports import TINK_TRANSACTION_COLUMNS, tink_transaction_columns
 from bankfeeds.schemas import ENVELOPE, ENVELOPE_KEY
 from bankfeeds.sources.responses import usable_records, with_route
@@ -45,6 +45,12 @@ def complete_attempts(spark: SparkSession, root: str, before: int | None = None)
     return sorted(out)
 
 
+def files_of(spark: SparkSession, table: str) -> tuple[str, str]:
+    """The folder and file pattern with which a stream reads a table of one file or of many."""
+    fs, path, _ = _fs(spark, table)
+    return (table, "*.parquet") if fs.getFileStatus(path).isDirectory() else (str(path.getParent()), path.getName())
+
+
 def envelope_stream(spark: SparkSession, landing: str, glob: str = "*.parquet",
                     max_files: int | None = None) -> DataFrame:
     """Envelopes as a stream of Parquet files under ``landing``."""
@@ -66,13 +72,13 @@ def ingest_new_responses(stream: DataFrame, institutions: DataFrame, out: str, r
                          checkpoint: str) -> list:
     """Append flattened Tink transactions of newly arrived envelopes.
 
-    Copies of a request are dropped against every request seen before (the
-    seen keys are streaming state).  Two queries share the source: one
+    Copies of a request are dropped against every such request seen before (the
+    seen keys are streaming state; other kinds of responses leave none).  Two queries share the source: one
     appends transaction rows to ``out``, the other appends corrupt envelopes
     to ``rejected``; both use the exactly-once Parquet sink, so restarts
     never duplicate or lose rows.  Returns the started queries.
     """
-    fresh = stream.dropDuplicates(ENVELOPE_KEY)
+    fresh = stream.filter("kind = 'tink_transactions'").dropDuplicates(ENVELOPE_KEY)
     records, bad = usable_records(fresh, "tink_transactions", institutions=institutions,
                                   dedupe=False)
     rows = tink_transaction_columns(records).select(*TINK_TRANSACTION_COLUMNS)

@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from bankfeeds.plans import accounts, exports, feeds
+from bankfeeds.plans import accounts, current, exports, feeds
 from tests import brute_force as ref
 from tests.conftest import assert_same, data_dir
 
@@ -205,7 +205,7 @@ def test_latest_state_tables(spark, tables):
     d, envs, inst = tables
     snap = ref.latest(ref.account_states(envs, inst), ("source_id", "account_id"),
                       ("fetched_at", "run_id"))
-    assert_same(accounts.accounts_latest_snapshot(spark, d), snap, accounts.SNAPSHOT_COLUMNS)
+    assert_same(accounts.accounts_latest_snapshot(spark, d), snap, current.SNAPSHOT_COLUMNS)
     tx = ref.latest(ref.plaid_transactions(envs, inst), ("institution_id", "transaction_id"),
                     ("fetched_at", "run_id", "row_pos"))
     assert_same(accounts.transactions_upsert(spark, d), tx, accounts.TRANSACTION_COLUMNS)

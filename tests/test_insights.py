@@ -139,7 +139,7 @@ def test_entity_resolution_matches_brute_force(spark):
 
 
 def test_category_model_quality(spark):
-    from bankfeeds.plans.accounts import latest_transactions
+    from bankfeeds.plans.current import latest_transactions
     from bankfeeds.plans.feeds import envelopes, institutions
     from bankfeeds.plans.models import transaction_category_model
     d = data_dir("sf0.01")

@@ -8,10 +8,13 @@ import tempfile
 from pyspark.sql import functions as F
 
 from bankfeeds.operators.latest import latest_per_key
-from bankfeeds.plans.accounts import SNAPSHOT_COLUMNS, account_states
-from bankfeeds.plans.exports import TINK_TRANSACTION_COLUMNS, flat_tink_transactions
+from bankfeeds.plans.current import SNAPSHOT_COLUMNS, account_states
+from bankfeeds.plans import streams
+from bankfeeds.plans.exports import (
+    PLAID_TRANSACTION_COLUMNS, TINK_TRANSACTION_COLUMNS, flat_plaid_transactions, flat_tink_transactions)
 from bankfeeds.schemas import ENVELOPE_KEY
 from bankfeeds.streaming import envelopes as st
+from bankfeeds.streaming import pages
 from tests.conftest import assert_same, data_dir
 
 
@@ -73,6 +76,35 @@ def test_ingest_dedup_counts_and_upsert_survive_restarts(spark):
     assert_same(st.current_snapshot(spark, f"{root}/snap").select(*SNAPSHOT_COLUMNS), snap.collect())
 
 
+def test_pages_in_any_order_give_the_export(spark):
+    d, root = data_dir("odd"), tempfile.mkdtemp()
+    inst = spark.read.parquet(f"{d}/institutions.parquet")
+    session = spark.newSession()
+    session.conf.set(pages.STATE_STORE, pages.ROCKSDB)
+    whole, _ = flat_plaid_transactions(spark.read.parquet(f"{d}/api_responses.parquet"), inst)
+    want = whole.select(*PLAID_TRANSACTION_COLUMNS).collect()
+    waves, counts = land_in_waves(spark, d, f"{root}/waves"), []
+    landing = f"{root}/landing"
+
+    def restart() -> None:
+        pages.append_transactions(st.envelope_stream(session, landing), session.read.parquet(f"{d}/institutions.parquet"),
+                                  f"{root}/table", f"{root}/checkpoint").awaitTermination()
+        counts.append(spark.read.parquet(f"{root}/table").count())
+
+    for _ in feed(spark, waves, landing):
+        restart()
+    restart()  # nothing new adds nothing
+    assert 0 < counts[0] < counts[1] < counts[2] == counts[3]
+    assert_same(spark.read.parquet(f"{root}/table"), want, PLAID_TRANSACTION_COLUMNS)
+
+
+def test_tables_of_part_files_are_streamed(spark):
+    d, root = data_dir("odd"), tempfile.mkdtemp()
+    for name in ("api_responses", "institutions"):
+        spark.read.parquet(f"{d}/{name}.parquet").repartition(3).write.parquet(f"{root}/{name}.parquet")
+    assert_same(streams.stream_response_dedup(spark, root), streams.stream_response_dedup(spark, d).collect())
+
+
 def test_statement_documents_arrive_in_waves(spark):
     from bankfeeds.plans.documents import account_documents
     from bankfeeds.streaming import statements as sst
