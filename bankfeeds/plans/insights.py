@@ -7,6 +7,7 @@ answer; each job documents its rule.
 
 from __future__ import annotations
 
+from collections import Counter, deque
 from collections.abc import Iterator
 
 import pandas as pd
@@ -125,26 +126,69 @@ def transfer_pair_matching(spark: SparkSession, tables_dir: str, max_days: int =
 
 
 def _match_days(days: list[dict], max_days: int) -> Iterator[tuple]:
-    """Pair one user's equal amounts: nearest days first, never within one account.
+    """Pair one user's equal amounts, as many as possible and never within one account.
 
     ``days`` has, per account and date, how many such amounts went out and came
-    in.  Yields ranges: the numbers from which on ``n`` outgoing and ``n``
-    incoming rows of two accounts' days belong together.
+    in.  Nearest days pair first; pairs are then changed only where that makes
+    room for one more.  Yields ranges: the numbers from which on ``n`` outgoing
+    and ``n`` incoming rows of two accounts' days belong together.
     """
-    outgoing = [d | {"left": d["n_out"]} for d in days if d["n_out"]]
-    incoming: dict[int, list[dict]] = {}
-    for d in days:
-        if d["n_in"]:
-            incoming.setdefault(d["day"], []).append(d | {"left": d["n_in"]})
-    for distance in sorted(range(-max_days, max_days + 1), key=lambda x: (abs(x), -x)):
-        for a in outgoing:
-            for b in incoming.get(a["day"] + distance, ()):
-                n = min(a["left"], b["left"]) if a["account_id"] != b["account_id"] else 0
-                if n:
-                    yield (a["account_id"], a["day"], a["n_out"] - a["left"] + 1,
-                           b["account_id"], b["day"], b["n_in"] - b["left"] + 1, n)
-                    a["left"] -= n
-                    b["left"] -= n
+    sent = {i: d["n_out"] for i, d in enumerate(days) if d["n_out"]}
+    received = {i: d["n_in"] for i, d in enumerate(days) if d["n_in"]}
+    by_day: dict[int, list[int]] = {}
+    for i in received:
+        by_day.setdefault(days[i]["day"], []).append(i)
+    distances = sorted(range(-max_days, max_days + 1), key=lambda x: (abs(x), -x))
+    near = {a: [b for distance in distances for b in by_day.get(days[a]["day"] + distance, ())
+                if days[a]["account_id"] != days[b]["account_id"]] for a in sent}
+    pairs: dict[int, dict[int, int]] = {b: {} for b in received}
+
+    def pair(a: int, b: int, n: int) -> None:
+        pairs[b][a] = pairs[b].get(a, 0) + n
+
+    for distance in distances:
+        for a in sent:
+            for b in near[a]:
+                if days[b]["day"] - days[a]["day"] == distance and (n := min(sent[a], received[b])):
+                    pair(a, b, n)
+                    sent[a] -= n
+                    received[b] -= n
+    for start in sent:
+        while sent[start]:
+            # From what is left over, by way of pairs that could be changed, to a day with room.
+            came_from, queue, end = {}, deque([start]), None
+            seen = {start}
+            while queue and end is None:
+                a = queue.popleft()
+                for b in near[a]:
+                    if b not in came_from:
+                        came_from[b] = a
+                        if received[b]:
+                            end = b
+                            break
+                        more = [other for other, n in pairs[b].items() if n and other not in seen]
+                        seen.update(more)
+                        queue.extend(more)
+                        came_from.update({("sent", other): b for other in more})
+            if end is None:
+                break
+            received[end] -= 1
+            sent[start] -= 1
+            b = end
+            while True:
+                a = came_from[b]
+                pair(a, b, 1)
+                if a == start:
+                    break
+                b = came_from["sent", a]
+                pair(a, b, -1)
+    next_out, next_in = Counter(), Counter()
+    for b, partners in pairs.items():
+        for a, n in partners.items():
+            if n:
+                yield (days[a]["account_id"], days[a]["day"], next_out[a] + 1, days[b]["account_id"], days[b]["day"], next_in[b] + 1, n)
+                next_out[a] += n
+                next_in[b] += n
 
 
 def match_transfers(tx: DataFrame, accounts: DataFrame, max_days: int = 3) -> DataFrame:

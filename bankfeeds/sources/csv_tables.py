@@ -3,7 +3,9 @@
 Writing keeps every value intact: no trimming, RFC 4180 quoting (a quote is
 doubled), nulls as empty fields and empty texts as ``""``.  Spark's reader
 returns both of those as null, so reading marks a quoted empty field with a
-sentinel and turns it back into an empty text afterwards.
+sentinel and turns it back into an empty text afterwards.  A line with nothing
+on it is skipped by readers, so a table of one column writes nulls as a marker.
+Texts hold no NUL characters, of which sentinel and marker are made.
 """
 
 from __future__ import annotations
@@ -15,6 +17,7 @@ from pyspark.sql.types import StringType, StructType
 from bankfeeds.operators.feeds import union_feeds
 
 _QUOTED_EMPTY = "\u0000"
+_LONE_NULL = "\u0000null\u0000"
 
 _COMMON = {
     "header": "true",
@@ -27,6 +30,10 @@ _COMMON = {
 }
 
 
+def _null_value(schema: StructType) -> str:
+    return _LONE_NULL if len(schema.fields) == 1 else ""
+
+
 def write_table_csv(df: DataFrame, path: str, columns: list[str] | None = None,
                     skip_empty: bool = False) -> bool:
     """Write ``df`` as headed CSV under ``path`` in the given column order.
@@ -38,15 +45,16 @@ def write_table_csv(df: DataFrame, path: str, columns: list[str] | None = None,
     if skip_empty and out.isEmpty():
         return False
     (out.write.mode("errorifexists").options(**_COMMON)
-     .option("nullValue", "").option("emptyValue", '""').option("quoteAll", "false")
+     .option("nullValue", _null_value(out.schema)).option("emptyValue", '""').option("quoteAll", "false")
      .csv(path))
     return True
 
 
 def read_table_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read a folder written by ``write_table_csv`` with a declared schema."""
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     raw = (spark.read.options(**_COMMON).option("multiLine", "true")
-           .option("nullValue", "").option("emptyValue", _QUOTED_EMPTY)
+           .option("nullValue", _null_value(fields)).option("emptyValue", _QUOTED_EMPTY)
            .option("mode", "FAILFAST").schema(schema).csv(path))
     restored = [
         F.when(F.col(f.name) == _QUOTED_EMPTY, F.lit("")).otherwise(F.col(f.name)).alias(f.name)

@@ -210,3 +210,13 @@ def test_feeds_combine_by_column_name(spark, tmp_path):
     got = read_feeds(spark, {"x": str(tmp_path / "x"), "y": str(tmp_path / "y")}, {"id": "string", "note": "string"})
     want = [(feed, *r) for feed in "xy" for r in rows.collect()]
     assert sorted(map(str, (tuple(r) for r in got.collect()))) == sorted(map(str, want))
+
+
+def test_one_column_keeps_nulls_and_empty_texts(spark):
+    from bankfeeds.sources.csv_tables import export_csv
+    rows = [("a",), (None,), ("",), (" ",), ("null",), ('"',), (None,)]
+    df = spark.createDataFrame(rows, "only string")
+    got = export_csv(df, tempfile.mkdtemp() + "/csv", ["only"], False)
+    assert sorted(map(repr, got.collect())) == sorted(map(repr, df.collect()))
+    numbers = spark.createDataFrame([(1,), (None,)], "n long")
+    assert export_csv(numbers, tempfile.mkdtemp() + "/csv", ["n"], False).count() == 2

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 from decimal import Decimal
 
 from pyspark.sql import functions as F
@@ -157,3 +158,31 @@ def test_category_model_quality(spark):
     assert accuracy >= 0.6 and accuracy >= majority + 0.2
     scores = pred.select(F.min("score"), F.max("score")).first()
     assert 0 <= scores[0] <= scores[1] <= 1
+
+
+def test_as_many_transfers_as_possible():
+    """Counts made up for the test; single rows are matched by exchanging partners until nothing improves."""
+    from bankfeeds.plans.insights import _match_days
+    rng = random.Random(5)
+    cases = [[dict(day=1, account_id=a, n_out=o, n_in=i) for a, o, i in [(1, 1, 0), (2, 0, 1), (3, 1, 1)]]]
+    cases += [[dict(day=day, account_id=a, n_out=rng.choice([0, 0, 1, 2]), n_in=rng.choice([0, 0, 1, 2]))
+               for day in range(rng.randint(1, 8)) for a in range(rng.randint(1, 4))] for _ in range(200)]
+    for days in cases:
+        sent = [(d["account_id"], d["day"], n) for d in days for n in range(1, d["n_out"] + 1)]
+        received = [(d["account_id"], d["day"], n) for d in days for n in range(1, d["n_in"] + 1)]
+        partner = {}
+
+        def place(a, seen):
+            for b in received:
+                if b not in seen and a[0] != b[0] and abs(a[1] - b[1]) <= 3:
+                    seen.add(b)
+                    if b not in partner or place(partner[b], seen):
+                        partner[b] = a
+                        return True
+            return False
+
+        most = sum(place(a, set()) for a in sent)
+        pairs = [((oa, od, of + k), (ia, idy, first + k)) for oa, od, of, ia, idy, first, n in _match_days(days, 3) for k in range(n)]
+        assert len(pairs) == most
+        assert len({a for a, _ in pairs}) == len({b for _, b in pairs}) == most
+        assert all(a in sent and b in received and a[0] != b[0] and abs(a[1] - b[1]) <= 3 for a, b in pairs)
