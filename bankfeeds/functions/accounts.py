@@ -61,16 +61,38 @@ def _pick(seed: int, key: Column, field: str, words: list[str]) -> Column:
                         (_draw(seed, key, field, len(words)) + 1).cast("int"))
 
 
+# Stand-in phone numbers count from here; the two sides of the range make up its 70 million numbers.
+FIRST_PHONE, PHONE_SIDES = 830000000, (8750, 8000)
+
+
+def phone_number(index: Column, seed: int = 42) -> Column:
+    """A stand-in phone number: different for any 70 million successive values of ``index``.
+
+    The index, taken as a pair of digits of the two sides, is shuffled within the
+    range: each digit in turn is moved by an amount that depends on the other one,
+    which can be undone, so no two indexes meet.
+    """
+    a, b = PHONE_SIDES
+    left, right = F.pmod(F.floor(index / F.lit(b)), F.lit(a)), F.pmod(index, F.lit(b))
+    for step in range(2):
+        left = F.pmod(left + _draw(seed, right, f"phone_left_{step}", a), F.lit(a))
+        right = F.pmod(right + _draw(seed, left, f"phone_right_{step}", b), F.lit(b))
+    return F.concat(F.lit("+353"), (F.lit(FIRST_PHONE) + left * F.lit(b) + right).cast("bigint").cast("string"))
+
+
+def person_name(key: Column, seed: int = 42) -> Column:
+    """An invented given and family name."""
+    return F.concat_ws(" ", _pick(seed, key, "given", GIVEN_NAMES), _pick(seed, key, "family", FAMILY_NAMES))
+
+
 def pseudonym_columns(key: Column, seed: int = 42) -> dict[str, Column]:
     """Stand-in owner fields for a key: name, phone, email and a US address.
 
-    Every value is a pure function of ``seed`` and ``key``, so it does not
-    depend on partitioning or row order.  This is not anonymisation.
+    Every value is a pure function of ``seed`` and the whole number ``key``, so it
+    does not depend on partitioning or row order.  Up to 70 million successive keys
+    have different phone numbers.  This is not anonymisation.
     """
-    name = F.concat_ws(" ", _pick(seed, key, "given", GIVEN_NAMES),
-                       _pick(seed, key, "family", FAMILY_NAMES))
-    phone = F.concat(F.lit("+353"),
-                     (F.lit(830000000) + _draw(seed, key, "phone", 70000000)).cast("string"))
+    name, phone = person_name(key, seed), phone_number(key, seed)
     email = F.concat(F.replace(F.lower(name), F.lit(" "), F.lit(".")), F.lit("@example.com"))
     street = F.concat_ws(" ", (_draw(seed, key, "house", 9899) + 100).cast("string"),
                          _pick(seed, key, "street", STREET_NAMES),
