@@ -16,6 +16,7 @@ from bankfeeds.schemas import PURCHASE_DOCUMENT
 from bankfeeds.sources.csv_tables import read_table_csv, write_table_csv
 from bankfeeds.sources.documents import read_documents, write_documents
 from bankfeeds.sources.statement_files import read_statements, workbook_rows
+from bankfeeds.sources.workbooks import read_sheets
 from tests.conftest import assert_same, data_dir
 
 ODD_TEXT = [None, "", " lead", "trail\t", 'quote "x"', "comma, here", "line\nbreak", "crlf\r\nx",
@@ -194,6 +195,11 @@ def test_workbooks_with_dates_load_and_damaged_ones_are_reported(spark, tmp_path
     assert sorted((r.statement_id, r.reason.split(":")[0]) for r in rejected.collect()) == [
         ("broken", "unreadable workbook"), ("cut", "unreadable workbook")]
 
+    lines, rejected = read_sheets(spark, tmp_path.as_uri(), manifest)
+    assert [(r.sheet_no, r.sheet, r.row_pos, r.balance) for r in lines.orderBy("row_pos").collect()] == [(1, "A", 0, "45293"), (1, "A", 1, "7")]
+    assert sorted((r.statement_id, r.reason.split(":")[0]) for r in rejected.collect()) == [
+        ("broken", "unreadable workbook"), ("cut", "unreadable workbook"), ("good", "unknown columns")]
+
 
 def test_documents_keep_empty_and_null_keys_apart(spark, tmp_path):
     docs = spark.createDataFrame([("", 1), (None, 2), ("a/b", 3), ("007", 4)], "id string, v long")
