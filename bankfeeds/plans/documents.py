@@ -7,12 +7,17 @@ stand-in owner whose one phone, email and address are marked primary.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bankfeeds.functions.accounts import account_mask, pseudonym_columns
+from bankfeeds.plans.accounts import unified
 from bankfeeds.plans.statements import batch_transactions
 from bankfeeds.runtime import load_table, work_path
+from bankfeeds.sources.documents import read_documents, write_documents
+
+# Transactions that one document of a provider's account holds at most.
+DOCUMENT_SIZE = 10_000
 
 # Label used for both the account's name and official name.
 ACCOUNT_LABEL = "Statement Checking Account"
@@ -83,3 +88,25 @@ def statement_account_documents(spark: SparkSession, tables_dir: str) -> DataFra
     out = work_path(spark, "statement_account_documents")
     docs.write.option("ignoreNullFields", "false").json(out)
     return document_summary(spark.read.schema(docs.schema).json(out))
+
+
+def provider_documents(transactions: DataFrame, size: int = DOCUMENT_SIZE) -> DataFrame:
+    """One document per account, its transactions nested by date; ``part`` counts up where there are over ``size``.
+
+    Transactions without an account are left out.  Exploding the documents gives
+    all others back.
+    """
+    account = ["provider", "source_id", "account_id"]
+    fields = ["date", "transaction_id", "run_id", "amount", "currency", "description", "pending"]
+    by_date = Window.partitionBy(*account).orderBy("date", "transaction_id", "run_id")
+    numbered = transactions.filter("account_id is not null").withColumn("part", F.floor((F.row_number().over(by_date) - 1) / F.lit(size)) + 1)
+    return (numbered.groupBy(*account, "part").agg(F.array_sort(F.collect_list(F.struct(*fields))).alias("transactions"))
+            .withColumn("document_id", F.concat_ws(":", *account, "part")))
+
+
+def provider_account_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the current transactions of both providers as JSON documents by account."""
+    docs = provider_documents(unified(spark, tables_dir))
+    out = work_path(spark, "provider_account_documents")
+    write_documents(docs, out, "document_id")
+    return read_documents(spark, out, docs.schema)
