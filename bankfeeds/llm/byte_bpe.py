@@ -70,6 +70,10 @@ class Merges:
     def __init__(self, ids: dict[bytes, int], rank: Callable[[bytes, bytes], int | None]):
         self.ids, self.rank = ids, rank
         self.longest = max(map(len, ids))
+        #: Lengths of the tokens that end in two given bytes, longest first.
+        self.lengths: dict[bytes, list[int]] = {}
+        for ending, length in sorted({(token[-2:], len(token)) for token in ids if len(token) > 1}, reverse=True):
+            self.lengths.setdefault(ending, []).append(length)
         self.fits = Cache(self._fits)
         self.formed = Cache(lambda token: token in ids and self.merge(token) == [token])
         self.halves = Cache(self._halves)
@@ -121,8 +125,9 @@ class Merges:
         ``before`` is the token in front of ``data``, if any.
         """
         n, ids = len(data), self.ids
-        for start in range(max(0, n - self.longest), n):
-            token = data[start:]
+        for length in (*self.lengths.get(data[-2:], ()), 1):
+            start = n - length
+            token = data[start:] if start >= 0 else None
             if token in ids:
                 left = lasts[start - 1] if start else before
                 if (left is None or self.fits[left, token]) and self.formed[token]:

@@ -61,7 +61,9 @@ class PrefixCounter:
         lasts: list[bytes] = []
         counts = [0]
         for end in range(1, len(piece) + 1):
-            token = self.merges.last_token(piece[:end], lasts, None)
+            # Only as many bytes as a token may have; what lies before them is known by its last token.
+            reach = max(0, end - self.merges.longest)
+            token = self.merges.last_token(piece[reach:end], lasts[reach:], lasts[reach - 1] if reach else None)
             lasts.append(token)
             counts.append(counts[end - len(token)] + 1)
         return counts
