@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 from bankfeeds.runtime import work_path
-from bankfeeds.sources.statement_files import sheet_rows, with_layout
+from bankfeeds.sources.statement_files import open_folder, sheet_rows, with_layout
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -51,15 +51,11 @@ class WorkbookSource(DataSource):
 
 class WorkbookReader(DataSourceReader):
     def __init__(self, folder: str):
-        self.folder = folder.rstrip("/")
-
-    def _open(self) -> tuple[fs.FileSystem, str]:
-        local = self.folder.removeprefix("file:")
-        return fs.FileSystem.from_uri("/" + local.lstrip("/") if local != self.folder else self.folder)
+        self.folder = folder
 
     def partitions(self) -> list[InputPartition]:
         """Files in the order of their names, as many to a task as ``TASK_BYTES`` allow."""
-        system, root = self._open()
+        system, root = open_folder(self.folder)
         tasks, size = [[]], 0
         for info in sorted(system.get_file_info(fs.FileSelector(root, recursive=True)), key=lambda i: i.path):
             if info.type == fs.FileType.File and info.path.endswith(".xlsx"):
@@ -71,20 +67,20 @@ class WorkbookReader(DataSourceReader):
         return [WorkbookFiles(names) for names in tasks]
 
     def read(self, partition: InputPartition) -> Iterator[tuple]:
-        system, root = self._open()
+        system, root = open_folder(self.folder)
         for name in partition.value:
             try:
-                with system.open_input_file(f"{root}/{name}") as file:
-                    content = file.read()
+                file = system.open_input_file(f"{root}/{name}")
             except FileNotFoundError as error:
                 yield name, None, None, None, None, f"missing workbook: {error}"
                 continue
             sheet, first = 0, 0
             try:
-                for n, (number, title, _, cells) in enumerate(sheet_rows(content)):
-                    if number != sheet:
-                        sheet, first = number, n
-                    yield name, number, title, n - first - 1, cells, None
+                with file:
+                    for n, (number, title, _, cells) in enumerate(sheet_rows(file)):
+                        if number != sheet:
+                            sheet, first = number, n
+                        yield name, number, title, n - first - 1, cells, None
             except Exception as error:  # whatever a damaged file causes concerns that file alone
                 yield name, None, None, None, None, f"unreadable workbook: {type(error).__name__}: {error}"
 

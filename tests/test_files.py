@@ -5,6 +5,7 @@ from __future__ import annotations
 import io
 import os
 import tempfile
+import tracemalloc
 import zipfile
 from decimal import Decimal
 
@@ -108,6 +109,21 @@ def test_workbook_rows_first_sheet_shared_inline_and_skipped():
     assert [r for _, r in rows] == [["h1", "b", "h3"], ["v1", None, "12.5"], [None, "xy"]]
 
 
+def test_long_workbook_is_read_row_by_row():
+    n = 20_000
+    cells = "".join(f'<row r="{i + 1}"><c r="A{i + 1}" t="s"><v>{i}</v></c></row>' for i in range(n))
+    book = _workbook(cells, [f"text {i}" for i in range(n)])
+    del cells
+    tracemalloc.start()
+    try:
+        for i, (_, values) in enumerate(workbook_rows(book)):
+            assert values == [f"text {i}"]
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert i == n - 1 and peak < 2_000_000
+
+
 def test_read_statements_rejects_bad_header(spark):
     root = tempfile.mkdtemp()
     os.makedirs(f"{root}/up")
