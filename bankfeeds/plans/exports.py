@@ -15,7 +15,7 @@ from bankfeeds.functions.amounts import decode_scaled
 from bankfeeds.functions.dates import parse_iso_date, parse_utc_timestamp, utc_date
 from bankfeeds.operators.pages import PAGE_SIZE, mark_kept_pages
 from bankfeeds.plans.feeds import envelopes, in_trailing_window, institutions
-from bankfeeds.runtime import work_path
+from bankfeeds.runtime import work_path, written
 from bankfeeds.schemas import OWNERS
 from bankfeeds.sources.csv_tables import export_csv
 from bankfeeds.sources.responses import parse_kind, usable_records
@@ -132,13 +132,14 @@ def flat_plaid_transactions(env: DataFrame, inst: DataFrame, years: int = 2,
 
     Bodies are parsed once (``parse_kind``); pages are assembled from the
     page metadata of that parse, and records of pages after a gap, a failure
-    or a short page are dropped before any date filtering.
+    or a short page are dropped before any date filtering.  The kept pages of a
+    fetch are its first ones, so one row tells where they end.
     """
     parsed = parse_kind(env, "plaid_transactions", institutions=inst)
-    kept = (mark_kept_pages(parsed.pages, page_size)
-            .filter("kept").select("run_id", "source_id", "page_offset"))
+    ends = written(mark_kept_pages(parsed.pages, page_size).filter("kept")
+                   .groupBy("run_id", "source_id").agg(F.max("page_offset").alias("_last")), "fetch_ends")
     flat = plaid_transaction_columns(
-        parsed.records.join(kept, ["run_id", "source_id", "page_offset"], "left_semi"), years)
+        parsed.records.join(ends, ["run_id", "source_id"]).filter("page_offset <= _last"), years)
     return flat, parsed.rejected
 
 

@@ -12,10 +12,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bankfeeds.runtime import cut_lineage
+from bankfeeds.runtime import written
 from bankfeeds.schemas import BODY_SCHEMAS, ENVELOPE_KEY
 
 def product_of(kind: Column) -> Column:
@@ -164,9 +164,10 @@ def parse_kind(envelopes: DataFrame, kind: str, *, institutions: DataFrame | Non
 
     Each envelope becomes its records (or one empty row when it has none),
     carrying the page's route and record count; only corrupt envelopes keep
-    their raw body.  The table is checkpointed in the shared folder, so the
+    their raw body.  The table is written to the shared folder, so the
     three views read it instead of parsing the JSON again, and a lost
-    executor does not send the job back to the raw bodies.
+    executor does not send the job back to the raw bodies.  Copies are found
+    among the envelopes, so that records needn't be shuffled to drop them.
     """
     field = BODY_SCHEMAS[kind][0]
     env = envelopes.filter(F.col("kind") == kind)
@@ -174,7 +175,7 @@ def parse_kind(envelopes: DataFrame, kind: str, *, institutions: DataFrame | Non
         env = select_sources(env, institutions)
     parsed = env.withColumn("_p", _parsed(kind))
     corrupt = F.coalesce(~is_object(F.col("body")), F.lit(False))
-    staged = parsed.select(*ENVELOPE_KEY, "fetched_at", "error_code", "_p",
+    staged = parsed.select(*ENVELOPE_KEY, "fetched_at", "error_code", "_p", F.monotonically_increasing_id().alias("_copy"),
                            corrupt.alias("corrupt"), F.col("body").isNull().alias("no_body"),
                            F.when(corrupt, F.col("body")).alias("corrupt_body"))
     route = (F.when((F.col("kind") == "plaid_auth")
@@ -183,16 +184,18 @@ def parse_kind(envelopes: DataFrame, kind: str, *, institutions: DataFrame | Non
              .otherwise("ok"))
     ok = route == "ok"
     narrow = staged.select(
-        *ENVELOPE_KEY, "fetched_at", "error_code", "corrupt", "corrupt_body",
+        *ENVELOPE_KEY, "_copy", "fetched_at", "error_code", "corrupt", "corrupt_body",
         route.alias("route"),
         F.when(ok, _record_count(F.col("_p"), field)).alias("n_records"),
         F.posexplode_outer(F.when(ok, F.col("_p")[field])).alias("pos", "rec"))
-    table = cut_lineage(narrow.withColumn("pos", F.col("pos").cast("bigint")))
-    records = (table.filter(F.col("rec").isNotNull() | F.col("pos").isNotNull())
-               .filter(F.col("route") == "ok")
-               .select("run_id", "source_id", "kind", "page_offset", "fetched_at", "pos", "rec")
-               .dropDuplicates([*ENVELOPE_KEY, "pos"]))
-    pages = dedupe_envelopes(table.select(*ENVELOPE_KEY, "fetched_at", "route", "n_records"))
+    table = written(narrow.withColumn("pos", F.col("pos").cast("bigint")), "responses")
+    delivered = table.filter("pos is null or pos = 0")
+    copies = Window.partitionBy(*ENVELOPE_KEY).orderBy("_copy")
+    repeated = written(delivered.filter("pos = 0").select(*ENVELOPE_KEY, "_copy").withColumn("_n", F.row_number().over(copies))
+                       .filter("_n > 1").select("_copy"), "repeated_responses")
+    records = (table.filter(F.col("pos").isNotNull()).join(repeated, "_copy", "left_anti")
+               .select("run_id", "source_id", "kind", "page_offset", "fetched_at", "pos", "rec"))
+    pages = dedupe_envelopes(delivered.select(*ENVELOPE_KEY, "fetched_at", "route", "n_records"))
     rejected = dedupe_envelopes(table.filter("corrupt").select(
         *ENVELOPE_KEY, "error_code", F.col("corrupt_body").alias("body"), "fetched_at"))
     return ParsedKind(records, pages, rejected)

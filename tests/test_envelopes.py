@@ -254,3 +254,13 @@ def test_body_check_costs_one_value_not_the_body(spark):
     assert {r.run_id for r in rejected.collect()} == {"stray text", "cut", "two"}
     parsed = parse_kind(envelopes, "plaid_accounts")
     assert {(r.run_id, r.rec.account_id) for r in parsed.records.collect()} == expected
+
+
+def _shuffles(df) -> int:
+    return df._jdf.queryExecution().executedPlan().toString().count("hashpartitioning")
+
+
+def test_plaid_records_stay_where_they_were_parsed(spark, tables):
+    d, _, _ = tables
+    flat, _ = exports.flat_plaid_transactions(feeds.envelopes(spark, d), feeds.institutions(spark, d))
+    assert flat.count() > 0 and _shuffles(flat) == 0
