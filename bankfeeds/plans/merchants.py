@@ -9,14 +9,13 @@ from bankfeeds.functions.text import NULL_WORDS, fold_key
 from bankfeeds.operators.latest import latest_per_key
 from bankfeeds.operators.merchants import resolve_merchants
 from bankfeeds.plans.current import current_transactions, tink_transactions
-from bankfeeds.plans.statements import sign_amounts
+from bankfeeds.plans.statements import signed_lines
 from bankfeeds.runtime import cut_lineage, load_table
 
 
 def merchant_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every line and transaction as ``feed, text, named, amount``, spending positive."""
-    lines = load_table(spark, tables_dir, "statement_lines").select("statement_id", "row_pos", "description1")
-    statements = lines.join(sign_amounts(spark, tables_dir), ["statement_id", "row_pos"]).select(
+    statements = signed_lines(spark, tables_dir).select(
         F.lit("statements").alias("feed"), F.col("description1").alias("text"), F.lit(False).alias("named"),
         (-F.col("amount")).cast("decimal(28,6)").alias("amount"))
     linked = latest_per_key(load_table(spark, tables_dir, "account_transactions").select(

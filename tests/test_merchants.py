@@ -55,3 +55,8 @@ def test_every_row_is_counted_under_one_merchant(spark):
 @pytest.mark.parametrize("text,name", [("POS Blue Bean", "blue bean"), ("Pos", "pos"), ("O'Neill & Sons Ltd", "oneill & sons"), (None, None)])
 def test_names(spark, text, name):
     assert spark.createDataFrame([(text,)], "t string").select(merchant_key(F.col("t"))).first()[0] == name
+
+
+def test_statement_lines_are_read_once(spark):
+    plan = merchant_texts(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    assert sum("Relation" in line and "debit_amount" in line for line in plan.splitlines()) == 1
