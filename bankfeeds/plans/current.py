@@ -91,7 +91,7 @@ def current_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def tink_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All fetched Tink transactions, bucketed by account."""
     def make(name: str, env: DataFrame, inst: DataFrame) -> DataFrame:
-        flat, _ = flat_tink_transactions(env, inst)
+        flat, _ = flat_tink_transactions(env, inst, once=True)
         rows = flat.select("source_id", "run_id", F.col("accountId").alias("account_id"), F.col("id").alias("transaction_id"),
                            "date", "amount", "currency", "description", (F.col("status") == "PENDING").alias("pending"))
         return store(name, rows, ACCOUNT_KEY, [*ACCOUNT_KEY, "date"])

@@ -264,3 +264,9 @@ def test_plaid_records_stay_where_they_were_parsed(spark, tables):
     d, _, _ = tables
     flat, _ = exports.flat_plaid_transactions(feeds.envelopes(spark, d), feeds.institutions(spark, d))
     assert flat.count() > 0 and _shuffles(flat) == 0
+
+
+def test_tink_records_stay_where_they_were_parsed(spark, tables):
+    d, _, _ = tables
+    flat, _ = exports.flat_tink_transactions(feeds.envelopes(spark, d), feeds.institutions(spark, d), once=True)
+    assert flat.count() > 0 and _shuffles(flat) == 0
