@@ -8,6 +8,7 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -141,6 +142,26 @@ def test_sketches_never_hide_a_link():
     assert not ngram_join._may_link(ngram_join._sketch(a), ngram_join._sketch(b), 10_000, 80)
 
 
+def test_long_sets_that_share_a_late_ngram_are_no_candidates():
+    # Three made-up sets in one order of n-grams: the first two just link, the third shares one n-gram late in its prefix.
+    rng = np.random.default_rng(9)
+    grams = rng.permutation(np.arange(1, 20_001, dtype=np.uint64) * np.uint64(2**49))
+    first = np.sort(grams[:4000])
+    second = np.sort(np.concatenate((first[300:], grams[4000:4300])))
+    third = np.sort(np.concatenate((first[590:591], grams[5000:8999])))
+    third = np.concatenate((third[third < first[590]][:400], third[third >= first[590]]))
+    sets = [first, second, third]
+    assert 100 * len(np.intersect1d(first, second)) >= 85 * len(np.union1d(first, second))
+    lists = [(int(gram) >> 1, place, i, len(grams), ngram_join._fold(ngram_join._sketch(grams), 64).tobytes())
+             for i, grams in enumerate(sets) for place, gram in enumerate(grams[:len(grams) * 15 // 100 + 1])]
+    group = pd.DataFrame(lists, columns=["gram", "place", "id", "size", "sketch"]).assign(left=0, right=0, block=0)
+    group["label"] = group["id"]
+    assert len(group[group["gram"] == int(first[590]) >> 1]["id"].unique()) > 1
+    for nearest in (False, True):
+        pairs = ngram_join._list_pairs(group, 85, nearest)
+        assert set(zip(pairs["a"], pairs["b"], strict=True)) == {(1, 0)}
+
+
 def test_mix_sources(docs, empty):
     rows = mixing.mix_sources(docs, mixing.by_rank((5, 2, 1))).collect()
     again = mixing.mix_sources(docs, mixing.by_rank((5, 2, 1))).collect()
