@@ -202,6 +202,29 @@ def test_byte_level_bpe(docs, empty):
     assert byte_bpe.encode_documents(empty, path).count() == 0
 
 
+def test_new_words_need_no_states_once_there_are_many(monkeypatch):
+    import tiktoken
+
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as file:
+        ranks = byte_bpe.read_ranks(file.read())
+    known = tiktoken.Encoding("own", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+    def ids(text: str) -> bytes:
+        return b"".join(i.to_bytes(4, "little") for i in known.encode_ordinary(text))
+
+    monkeypatch.setattr(byte_bpe, "STATES", 60)
+    own = byte_bpe.Encoder(ranks)
+    first, later = (" ".join(words(seed, 500)) for seed in (7, 8))
+    assert own.encode(first) == ids(first)
+    with monkeypatch.context() as full:
+        full.setattr(byte_bpe.Transducer, "_step", None)
+        later += " " + "ab" * 3_000 + " ñéñó日本"
+        assert own.encode(later) == ids(later)
+    monkeypatch.setattr(byte_bpe, "UNKNOWN_PIECES", 20)  # starts anew again and again
+    again = " ".join(words(9, 500))
+    assert own.encode(again) == ids(again)
+
+
 def test_last_stage_returns_decoded_text(spark, docs):
     got = corpus_pipeline.tokenized(spark, docs, "").collect()
     assert sorted((r.doc_id, r.text) for r in got) == sorted((r[0], r[1] or "") for r in made_up())
