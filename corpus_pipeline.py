@@ -40,7 +40,7 @@ def mixed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
 def tokenized(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Token ids of every document, as little-endian 32-bit integers, and the text decoded from them."""
     ranks = queries.tokenizer_file("byte_bpe_50k.tiktoken")
-    decoded = byte_bpe.decode_documents(byte_bpe.encode_documents(docs, ranks), ranks)
+    decoded = byte_bpe.encode_and_decode(docs, ranks)
     return decoded.withColumn("n_tokens", F.expr("octet_length(tokens) div 4"))
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import os
 import random
@@ -9,6 +10,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -197,11 +199,20 @@ def test_byte_level_bpe(docs, empty):
         ids = known.encode_ordinary(texts[r.doc_id])
         assert bytes(r.tokens) == b"".join(i.to_bytes(4, "little") for i in ids)
         assert r.text == texts[r.doc_id]
+    at_once = byte_bpe.encode_and_decode(docs, path)
+    assert sorted(at_once.collect()) == sorted(got)
     pieces = list(byte_bpe.Decoder(ranks).decode_stream(known.encode_ordinary("日本é")))
     assert "".join(pieces) == "日本é"
     assert byte_bpe.encode_documents(empty, path).count() == 0
 
 
+def test_workers_let_go_of_tokenizers_for_other_work():
+    content = b"".join(base64.b64encode(bytes([b])) + b" %d\n" % b for b in range(256))
+    assert byte_bpe.decoder(content) is byte_bpe.decoder(content)
+    assert len(list(ngram_join.gram_sets(pa.array(["one two three"]), 2))) == 1
+    assert byte_bpe.decoder.cache_info().currsize == 0
+
+
 def test_new_words_need_no_states_once_there_are_many(monkeypatch):
     import tiktoken
 
