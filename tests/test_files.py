@@ -16,7 +16,7 @@ from bankfeeds.plans import purchases
 from bankfeeds.schemas import PURCHASE_DOCUMENT
 from bankfeeds.sources.csv_tables import read_table_csv, write_table_csv
 from bankfeeds.sources.documents import read_documents, write_documents
-from bankfeeds.sources.statement_files import read_statements, workbook_rows
+from bankfeeds.sources.statement_files import csv_cells, read_statements, workbook_rows
 from bankfeeds.sources.workbooks import read_sheets
 from tests.conftest import assert_same, data_dir
 
@@ -175,6 +175,25 @@ def test_wide_header_is_rejected_with_a_reason(spark, tmp_path):
     assert [(r.statement_id, r.reason) for r in rejected.collect()] == [("w", "18 columns")]
 
 
+def test_headers_are_found_without_sorting_lines(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("balance,description1\n1,x\n2,y\n")
+    for part in csv_cells(spark, str(tmp_path)):
+        assert "Sort" not in part._jdf.queryExecution().executedPlan().toString()
+
+
+def test_empty_unlisted_and_repeated_statement_files(spark, tmp_path):
+    texts = {"none.csv": "", "header.csv": "balance\n", "two lines.csv": 'balance,"description1"\n\n,"a\nb"\n"",\n', "unlisted.csv": "balance\n1\n",
+             "blank.csv": ",\n1,2\n"}
+    for name, text in texts.items():
+        (tmp_path / name).write_text(text)
+    manifest = spark.createDataFrame([("n", "none.csv"), ("h", "header.csv"), ("t", "two lines.csv"), ("again", "two lines.csv"), (None, "two lines.csv"),
+                                      ("b", "blank.csv"), ("gone", "gone.csv"), ("null", None)], "statement_id string, file_name string")
+    lines, rejected = read_statements(spark, str(tmp_path), manifest)
+    got = [(r.statement_id, r.row_pos, r.balance, r.description1) for r in lines.collect()]
+    assert sorted(got, key=str) == sorted([(s, *line) for s in ("t", "again", None) for line in [(0, None, "a\nb"), (1, "", None)]], key=str)
+    assert [(r.statement_id, r.reason) for r in rejected.collect()] == [("b", "empty header")]
+
+
 def test_csv_columns_keep_their_names_in_any_order(spark):
     from tests.conftest import data_dir
 
