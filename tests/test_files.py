@@ -16,7 +16,7 @@ from bankfeeds.plans import purchases
 from bankfeeds.schemas import PURCHASE_DOCUMENT
 from bankfeeds.sources.csv_tables import read_table_csv, write_table_csv
 from bankfeeds.sources.documents import read_documents, write_documents
-from bankfeeds.sources.statement_files import csv_cells, read_statements, workbook_rows
+from bankfeeds.sources.statement_files import csv_cells, read_statements, read_workbooks, workbook_rows
 from bankfeeds.sources.workbooks import read_sheets
 from tests.conftest import assert_same, data_dir
 
@@ -208,7 +208,6 @@ def test_csv_columns_keep_their_names_in_any_order(spark):
 
 
 def test_workbooks_with_dates_load_and_damaged_ones_are_reported(spark, tmp_path):
-    from bankfeeds.sources.statement_files import read_workbooks
     cells = ('<row r="1"><c r="A1" t="inlineStr"><is><t>posted_transactions_date</t></is></c>'
              '<c r="B1" t="inlineStr"><is><t>balance</t></is></c></row>'
              '<row r="2"><c r="A2" s="1"><v>45293</v></c><c r="B2"><v>45293</v></c></row>'
@@ -236,6 +235,19 @@ def test_workbooks_with_dates_load_and_damaged_ones_are_reported(spark, tmp_path
         ("broken", "unreadable workbook"), ("cut", "unreadable workbook"), ("good", "unknown columns")]
 
 
+def test_workbook_lines_stay_where_they_are_read(spark, tmp_path):
+    n = 2000
+    cells = '<row r="1"><c r="A1" t="inlineStr"><is><t>description1</t></is></c></row>' + "".join(
+        f'<row r="{i + 2}"><c r="A{i + 2}" t="s"><v>{i}</v></c></row>' for i in range(n))
+    (tmp_path / "long.xlsx").write_bytes(_workbook(cells, [f"text {i}" for i in range(n)]))
+    manifest = spark.createDataFrame([("long", "long.xlsx")], "statement_id string, file_name string")
+    lines, _ = read_workbooks(spark, str(tmp_path), manifest)
+    assert [(r.row_pos, r.description1) for r in lines.orderBy("row_pos").collect()] == [(i, f"text {i}") for i in range(n)]
+    # The headers are sent to the lines, not the lines to the headers.
+    plan = lines._jdf.queryExecution().executedPlan().toString()
+    assert "BuildRight" in plan and "BuildLeft" not in plan and "hashpartitioning" not in plan
+
+
 def test_documents_keep_empty_and_null_keys_apart(spark, tmp_path):
     docs = spark.createDataFrame([("", 1), (None, 2), ("a/b", 3), ("007", 4)], "id string, v long")
     write_documents(docs, str(tmp_path / "out"), "id", per_key=True)
