@@ -14,18 +14,22 @@ def chain_positions(rows: DataFrame, group: str, node: str, previous: str, order
 
     Every row names at most one ``previous`` row of its group and is named by
     at most one.  Rows that follow their neighbour by ``order`` are first drawn
-    together in chunks.  What is left, one row per run, finds its head by steps
+    together in chunks; rows already dealt by ``_chunk`` (see ``add_chunk``) are
+    not shuffled again for that.  What is left, one row per run, finds its head by steps
     that double in length, so a chain of n runs takes log2(n) joins.
     """
+    columns = [c for c in rows.columns if c != "_chunk"]
     run = Window.partitionBy(group, "_chunk").orderBy(order)
     before = F.lag(node).over(run)
-    marked = add_chunk(rows, order).select("*", (F.col(previous).isNull() | ~F.col(previous).eqNullSafe(before)).alias("_begins"),
-                                           F.row_number().over(run).alias("_row"))
+    chunked = rows if "_chunk" in rows.columns else add_chunk(rows, order)
+    marked = chunked.select("*", (F.col(previous).isNull() | ~F.col(previous).eqNullSafe(before)).alias("_begins"),
+                            F.row_number().over(run).alias("_row"))
     start = F.last(F.when(F.col("_begins"), F.struct(F.col(node).alias("run"), F.col("_row").alias("row"))), ignorenulls=True).over(run)
-    in_runs = cut_lineage(marked.withColumn("_start", start).select(
-        *rows.columns, F.col("_start.run").alias("_run"), (F.col("_row") - F.col("_start.row")).cast("bigint").alias("_offset")))
+    in_runs = cut_lineage(marked.withColumns({"_start": start, "_ends": F.lead("_begins", 1, True).over(run)}).select(
+        *columns, F.col("_start.run").alias("_run"), (F.col("_row") - F.col("_start.row")).cast("bigint").alias("_offset"), "_ends"))
 
-    targets = in_runs.select(group, F.col(node).alias(previous), F.col("_run").alias("_at"), (F.col("_offset") + 1).alias("_far"))
+    # Inside a run every row is named by its neighbour, so other runs can only follow the last one.
+    targets = in_runs.filter("_ends").select(group, F.col(node).alias(previous), F.col("_run").alias("_at"), (F.col("_offset") + 1).alias("_far"))
     jumps = cut_lineage(in_runs.filter((F.col("_offset") == 0) & F.col(previous).isNotNull())
                         .join(targets, [group, previous]).select(group, "_run", "_at", "_far", F.lit(False).alias("_done")))
     longest = jumps.groupBy(group).count().agg(F.max("count")).first()[0] or 0
@@ -38,5 +42,5 @@ def chain_positions(rows: DataFrame, group: str, node: str, previous: str, order
             break
     joined = in_runs.join(jumps, [group, "_run"], "left")
     closed = ~F.coalesce("_done", F.lit(True))
-    return joined.select(*rows.columns, F.when(~closed, F.coalesce("_at", "_run")).alias("_head"),
+    return joined.select(*columns, F.when(~closed, F.coalesce("_at", "_run")).alias("_head"),
                          F.when(~closed, F.col("_offset") + F.coalesce("_far", F.lit(0))).alias("_steps"))

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from bankfeeds.functions.amounts import round_cents, signed_amount
 from bankfeeds.operators.chains import chain_positions
-from bankfeeds.operators.ordering import exclusive_prefix_sum, value_before
+from bankfeeds.operators.ordering import add_chunk, exclusive_prefix_sum, value_before
 from bankfeeds.operators.statements import clean_lines
 from bankfeeds.plans.statements import in_statement_order
-from bankfeeds.runtime import cut_lineage, load_table, work_path
+from bankfeeds.runtime import cut_lineage, load_table, work_path, written
 
 STATEMENT = "statement_id"
 
@@ -53,12 +53,16 @@ def order_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
     """
     dated = in_statement_order(lines).select(STATEMENT, "row_pos", "posted_date")
     linked = cut_lineage(dated.join(balance_links(lines, files), [STATEMENT, "row_pos"], "left"))
-    backwards = linked.groupBy(STATEMENT).agg((F.coalesce(F.sum(F.signum(F.col("row_pos") - F.col("follows"))), F.lit(0)) < 0).alias("_back"))
-    rows = linked.join(backwards, STATEMENT).withColumn("_order", F.when(F.col("_back"), -F.col("row_pos")).otherwise(F.col("row_pos"))).drop("_back")
-    placed = chain_positions(value_before(rows, [STATEMENT], "_order", "posted_date", "_date_before"), STATEMENT, "row_pos", "follows", "_order")
+    backwards = written(linked.groupBy(STATEMENT).agg(
+        (F.coalesce(F.sum(F.signum(F.col("row_pos") - F.col("follows"))), F.lit(0)) < 0).alias("_back")), "line_directions")
+    ordered = linked.join(backwards, STATEMENT).withColumn("_order", F.when(F.col("_back"), -F.col("row_pos")).otherwise(F.col("row_pos"))).drop("_back")
+    # Chunks are kept, so that one shuffle serves both the dates and the chains.
+    rows = value_before(add_chunk(ordered, "_order"), [STATEMENT], "_order", "posted_date", "_date_before")
+    dated_rows = rows.withColumn("_date", F.coalesce("posted_date", "_date_before")).drop("posted_date", "_date_before")
+    placed = chain_positions(dated_rows, STATEMENT, "row_pos", "follows", "_order")
     # Lines in a closed circle follow none, so each is a chain of its own.
     placed = cut_lineage(placed.select(
-        STATEMENT, "row_pos", "_order", F.coalesce("posted_date", "_date_before").alias("_date"), F.when(F.col("_head").isNotNull(), F.col("follows")).alias("follows"),
+        STATEMENT, "row_pos", "_order", "_date", F.when(F.col("_head").isNotNull(), F.col("follows")).alias("follows"),
         F.coalesce("_head", "row_pos").alias("_head"), F.coalesce("_steps", F.lit(0)).alias("_steps")))
     chains = placed.groupBy(STATEMENT, "_head").agg(F.count(F.lit(1)).alias("_n"), F.min_by(F.struct("_date", "_order"), "_steps").alias("_first"))
     before = exclusive_prefix_sum(chains.select(STATEMENT, "_head", "_n", "_first.*"), [STATEMENT, "_date", "_order"], "_n", "_before")

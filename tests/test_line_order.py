@@ -7,8 +7,10 @@ from collections import defaultdict
 
 import pytest
 
+from bankfeeds.operators import chains
 from bankfeeds.plans.line_order import order_lines, statement_line_order, unsettled_statements
 from bankfeeds.plans.statements import clean_amounts, sign_amounts
+from bankfeeds.runtime import cut_lineage
 from bankfeeds.schemas import STATEMENT_COLUMNS
 from tests.conftest import data_dir
 
@@ -88,6 +90,29 @@ def test_shuffled_reversed_and_circular_statements(spark):
     assert {tuple(r) for r in unsettled_statements(ordered).collect()} == {("circle", 3, 3)}
 
 
+def test_dates_and_chains_share_a_shuffle(spark, monkeypatch):
+    plans = []
+
+    def noted(df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return cut_lineage(df)
+
+    monkeypatch.setattr(chains, "cut_lineage", noted)
+    files = spark.createDataFrame([("s", "s.csv", STATEMENT_COLUMNS)], "statement_id string, file_name string, header array<string>")
+    order_lines(spark.createDataFrame(statement("s", [1, 2, 3], [2, 1, 0]), LINES), files)
+    # By chunk: the lines, and the last date of each chunk before and after these are put in order.
+    assert plans[0].count("hashpartitioning(statement_id") == 4
+
+
+def test_repeated_lines_and_lines_without_values(spark):
+    rows = statement("s", [1, 2, 3, 4], [0, 1, 3, 2])
+    rows += [rows[1], ("s", 9, *[None] * 7), ("other", 0, *[None] * 7)]
+    files = spark.createDataFrame([(s, s + ".csv", STATEMENT_COLUMNS) for s in ("s", "other")], "statement_id string, file_name string, header array<string>")
+    got = sorted(tuple(r) for r in order_lines(spark.createDataFrame(rows, LINES), files).collect())
+    assert [(s, pos, follows) for s, pos, _, follows in got] == [
+        ("other", 0, None), ("s", 0, None), ("s", 1, None), ("s", 1, None), ("s", 2, 3), ("s", 3, None), ("s", 9, None)]
+
+
 def test_no_lines(spark):
     files = spark.createDataFrame([], "statement_id string, file_name string, header array<string>")
     assert order_lines(spark.createDataFrame([], LINES), files).collect() == []
